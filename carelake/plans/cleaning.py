@@ -68,6 +68,11 @@ def _tidy_text(df: DataFrame, null_tokens: bool, columns=None) -> DataFrame:
     return df.withColumns(out)
 
 
+def _date_text(*names):
+    """Keep the date text as it stood before parsing, for parse audits."""
+    return [F.col(n).cast("string").alias(f"_txt_{n}") for n in names]
+
+
 def flatten_nested_patients(raw: DataFrame) -> DataFrame:
     """Nested-site records to the flat site's eleven columns (null struct, null fields)."""
     return raw.select(
@@ -110,6 +115,7 @@ def clean_patients(flat: DataFrame, site_id: str, null_tokens: bool) -> DataFram
         F.lit(site_id).alias("site_id"),
         F.coalesce(early, F.lit(False)).alias("_discharge_nulled"),
         F.col("sex").isNull().alias("_sex_missing"),
+        *_date_text("date_of_birth", "admission_dt", "discharge_dt"),
         *INTERNAL,
     )
 
@@ -142,6 +148,7 @@ def clean_labs(raw: DataFrame) -> DataFrame:
         "ordering_physician", "site_name",
         F.coalesce(F.col("test_value") <= 0, F.lit(False)).alias("_value_nonpos"),
         F.col("test_name").alias("_raw_test_name"),
+        *_date_text("collection_date"),
         *INTERNAL,
     )
 
@@ -150,10 +157,10 @@ def clean_diagnoses(raw: DataFrame) -> DataFrame:
     """Diagnoses: tokens, trim, dedup, date, ICD-10 code normalisation."""
     tidy = _tidy_text(raw, null_tokens=True)
     kept = keep_first(tidy, "diagnosis_id")
-    return kept.withColumns({
+    return kept.select(*_date_text("diagnosis_date"), *kept.columns).withColumns({
         "icd10_code": normalize_icd10(F.col("icd10_code")),
         "diagnosis_date": parse_date(F.col("diagnosis_date")),
-    }).select(*DIAGNOSIS_COLUMNS, *INTERNAL)
+    }).select(*DIAGNOSIS_COLUMNS, "_txt_diagnosis_date", *INTERNAL)
 
 
 def clean_medications(raw: DataFrame) -> DataFrame:
@@ -166,19 +173,21 @@ def clean_medications(raw: DataFrame) -> DataFrame:
     start = parse_date(F.col("start_date"))
     end = parse_date(F.col("end_date"))
     early = end < start
-    return kept.withColumns({
+    return kept.select(*_date_text("start_date", "end_date"), *kept.columns).withColumns({
         "start_date": start,
         "end_date": F.when(early, F.lit(None).cast("date")).otherwise(end),
         "_end_nulled": F.coalesce(early, F.lit(False)),
-    }).select(*MEDICATION_COLUMNS, "_end_nulled", *INTERNAL)
+    }).select(*MEDICATION_COLUMNS, "_end_nulled", "_txt_start_date", "_txt_end_date",
+              *INTERNAL)
 
 
 def clean_notes(raw: DataFrame) -> DataFrame:
     """Clinical note metadata: tokens, trim, dedup, date."""
     tidy = _tidy_text(raw, null_tokens=True)
     kept = keep_first(tidy, "note_id")
-    return kept.withColumn("note_date", parse_date(F.col("note_date"))) \
-        .select(*NOTE_COLUMNS, *INTERNAL)
+    return kept.select(*_date_text("note_date"), *kept.columns) \
+        .withColumn("note_date", parse_date(F.col("note_date"))) \
+        .select(*NOTE_COLUMNS, "_txt_note_date", *INTERNAL)
 
 
 def deduped_variants(raw: DataFrame) -> DataFrame:
@@ -189,7 +198,7 @@ def deduped_variants(raw: DataFrame) -> DataFrame:
     depth = F.col("read_depth").try_cast("long")
     af = nan_to_null(F.col("allele_frequency").try_cast("double"))
     sig = F.col("clinical_significance")
-    out = kept.withColumns({
+    out = kept.select(*_date_text("sample_date"), *kept.columns).withColumns({
         "read_depth": depth,
         "allele_frequency": af,
         "sample_date": parse_date(F.col("sample_date").cast("string")),

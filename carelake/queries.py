@@ -9,9 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import analytics, anomalies, cleaning, patients, quality
+from carelake.plans import (
+    analytics,
+    anomalies,
+    audits,
+    cleaning,
+    distributions,
+    identity,
+    lake,
+    medications,
+    notes_model,
+    patients,
+    quality,
+)
 from carelake.plans.tables import SourceTables
-from carelake.sources.tables import INTERNAL
+from carelake.session import new_work_path
+from carelake.sources import sinks
+from carelake.sources.tables import LOOKUP_TABLES, RAW_TABLES, table_path
 
 
 def _t(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -119,11 +133,6 @@ def lab_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.lab_monthly_summary(t.labs, t.lab_ranges)
 
 
-def lab_results_for_test(spark: SparkSession, source_dir: str, test: str = "hba1c") -> DataFrame:
-    t = _t(spark, source_dir)
-    return analytics.lab_results_for_test(t.labs, t.lab_ranges, test)
-
-
 def test_name_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return analytics.test_name_catalog(t.labs, t.lab_ranges)
@@ -230,3 +239,112 @@ def anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.anomaly_counts(_flags(_t(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- distributions
+
+def age_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.age_histogram(_t(spark, source_dir).patients)
+
+
+def lab_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return distributions.lab_histograms(t.labs, t.lab_ranges, analytics.top_tests(t.labs))
+
+
+def lab_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return distributions.lab_density(t.labs, analytics.top_tests(t.labs))
+
+
+def high_risk_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return distributions.high_risk_histograms(
+        analytics.high_risk_patients(t.labs, t.variants, t.patients))
+
+
+# ---------------------------------------------------------------- medications, audits
+
+def medication_exposure_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medications.medication_exposure_days(_t(spark, source_dir).medications)
+
+
+def active_medication_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medications.active_medication_census(_t(spark, source_dir).medications)
+
+
+def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_conflicts(_t(spark, source_dir))
+
+
+def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.date_parse_failures(_t(spark, source_dir))
+
+
+def patient_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.patient_fact_profile(_t(spark, source_dir))
+
+
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.patient_timeline(_t(spark, source_dir))
+
+
+# ---------------------------------------------------------------- lake and files
+
+def raw_file_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SHA-256 and size of every file storing the ten input tables."""
+    paths = [table_path(source_dir, n) for n in RAW_TABLES + LOOKUP_TABLES]
+    return sinks.file_checksums(spark, paths).select("file_name", "size_bytes", "sha256")
+
+
+def build_lake(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the batch job into `lake_dir` (default: a new folder under the
+    session's checkpoint folder) and return the quality report."""
+    return lake.build_lake(spark, source_dir, lake_dir or new_work_path(spark, "lake"))
+
+
+def refresh_consumption(spark: SparkSession, source_dir: str,
+                        lake_dir: str | None = None) -> DataFrame:
+    """Rebuild the consumption zone from a lake's refined zone (building the
+    refined zone first when no lake folder is given); returns its manifest."""
+    if lake_dir is None:
+        lake_dir = new_work_path(spark, "lake")
+        lake.write_refined(_t(spark, source_dir), lake_dir)
+    return lake.refresh_consumption(spark, lake_dir, source_dir)
+
+
+def zone_manifest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Manifest of the refined zone (built first when no lake folder is given)."""
+    if lake_dir is None:
+        lake_dir = new_work_path(spark, "lake")
+        lake.write_refined(_t(spark, source_dir), lake_dir)
+    return sinks.zone_manifest(spark, f"{lake_dir}/refined", lake.REFINED_TABLES)
+
+
+def lab_results_for_test(spark: SparkSession, source_dir: str, test: str = "hba1c",
+                         lake_dir: str | None = None) -> DataFrame:
+    """One test's results read back from the refined lab table (partition
+    pruned to that test), with range flags."""
+    t = _t(spark, source_dir)
+    if lake_dir is None:
+        lake_dir = new_work_path(spark, "lake")
+        sinks.write_table(lake.refined_fact(t, "lab_results"), f"{lake_dir}/refined/lab_results",
+                          partition_by="test_name")
+    refined = spark.read.parquet(f"{lake_dir}/refined/lab_results")
+    return analytics.lab_results_for_test(refined, t.lab_ranges, test)
+
+
+# ---------------------------------------------------------------- identities, models
+
+def patient_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.patient_identity_links(_t(spark, source_dir).patients)
+
+
+def note_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return notes_model.note_category_model(_t(spark, source_dir).notes)
+
+
+def note_category_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the learned note model and of the keyword rule."""
+    notes = _t(spark, source_dir).notes
+    return notes_model.note_model_evaluation(notes, notes_model.note_category_model(notes))
