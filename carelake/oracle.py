@@ -1,63 +1,52 @@
 """SQL statements of query results, for checking the Spark plans.
 
-Each named query may have a ``<name>.sql`` file beside its plan module in
-``carelake/plans``.  The files are written for DuckDB over the raw tables
-registered as views under their table names; shared cleaned views
-(``clean_labs``, ``unify_patients`` ...) are kept in their own files and
-prepended as common table expressions where a statement uses them.
+The statements live beside the plans (``*_sql`` modules of
+``carelake.plans``), written for DuckDB over the raw tables registered as
+views under their table names.  Shared cleaned views are prefixed as common
+table expressions where a statement uses them.
 """
 
 from __future__ import annotations
 
-import re
-from importlib import resources
-
-# Shared cleaned views, in dependency order.
-SHARED_VIEWS = ("clean_patients_flat", "clean_patients_nested", "unify_patients",
-                "clean_labs", "clean_diagnoses", "clean_medications", "clean_notes",
-                "clean_variants_all", "clean_variants", "chapter_bounds")
-
-
-def _read(name: str) -> str | None:
-    f = resources.files("carelake.plans").joinpath(f"{name}.sql")
-    return f.read_text() if f.is_file() else None
+from carelake.plans import analytics_sql, anomalies_sql, audits_sql, cleaning_sql
+
+
+def _views() -> dict[str, str]:
+    views = dict(cleaning_sql.SHARED_VIEWS)
+    views["lab_trends"] = analytics_sql.LAB_TRENDS_SQL
+    return views
+
+
+def _bodies() -> dict[str, str]:
+    c = cleaning_sql
+    out = {
+        "clean_patients_flat": c.CLEAN_PATIENTS_FLAT_SQL,
+        "clean_patients_nested": c.CLEAN_PATIENTS_NESTED_SQL,
+        "unify_patients": c.UNIFY_PATIENTS_SQL,
+        "clean_labs": c.CLEAN_LABS_SQL,
+        "clean_diagnoses": c.CLEAN_DIAGNOSES_SQL,
+        "clean_medications": c.CLEAN_MEDICATIONS_SQL,
+        "clean_notes": c.CLEAN_NOTES_SQL,
+        "clean_variants": c.CLEAN_VARIANTS_SQL,
+        "link_facts": c.LINK_FACTS_SQL,
+        "orphan_rates": c.ORPHAN_RATES_SQL,
+        "pii_split_patients": c.PII_SPLIT_PATIENTS_SQL,
+    }
+    out.update(analytics_sql.QUERIES)
+    out.update(anomalies_sql.QUERIES)
+    out.update(audits_sql.QUERIES)
+    return out
 
 
 def statement(name: str) -> str | None:
     """Complete SQL for query `name`, or None when it has no SQL twin."""
-    body = _read(name)
+    body = _bodies().get(name)
     if body is None:
         return None
-    body = body.strip().rstrip(";")
-    needed: list[str] = []
+    views = {k: v for k, v in _views().items() if k != name}
+    return cleaning_sql.with_views(body, views)
 
-    def visit(text: str, own: str | None):
-        for v in SHARED_VIEWS:
-            if v != own and v not in needed and re.search(rf"\b{v}\b", text):
-                visit(_read(v) or "", v)
-                if v not in needed:
-                    needed.append(v)
 
-    visit(body, name)
-    ordered = [v for v in SHARED_VIEWS if v in needed and v != name]
-    if not ordered:
-        return body
-    ctes = ",\n".join(f"{v} AS (\n{_read(v).strip().rstrip(';')}\n)" for v in ordered)
-    return f"WITH {ctes}\n{body}"
-
-
-def oracle_queries(names=None) -> dict[str, str]:
+def oracle_queries() -> dict[str, str]:
     """SQL for every query that has a twin."""
-    from carelake.plans import __path__ as plan_path
-    import os
-    found = sorted(f[:-4] for f in os.listdir(plan_path[0]) if f.endswith(".sql"))
-    out = {}
-    for n in names or found:
-        if n in SHARED_VIEWS and n not in ("unify_patients",) and not n.startswith("clean_"):
-            continue
-        if n in ("clean_variants_all", "chapter_bounds"):
-            continue
-        sql = statement(n)
-        if sql:
-            out[n] = sql
-    return out
+    return {n: statement(n) for n in _bodies()}

@@ -21,7 +21,8 @@ from carelake.operators.lookup import bounded_broadcast
 from carelake.operators.ranking import group_rank
 from carelake.plans.patients import one_row_per_patient
 
-QUARTILES = F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75))
+def _quartiles():
+    return F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75))
 
 
 # ---------------------------------------------------------------- patients
@@ -37,7 +38,7 @@ def patient_summary(patients: DataFrame) -> DataFrame:
     band = age_band(age)
     overall = patients.agg(
         F.avg(age).alias("age_mean"),
-        F.percentile(age, QUARTILES).alias("_q"),
+        F.percentile(age, _quartiles()).alias("_q"),
         F.stddev_samp(age).alias("age_std"),
         F.min(age).alias("age_min"),
         F.max(age).alias("age_max"),
@@ -158,7 +159,7 @@ def lab_statistics(labs: DataFrame, lab_ranges: DataFrame, trends: DataFrame,
     vals = labs.where(F.col("test_name").isNotNull() & v.isNotNull()) \
         .select("test_name", "test_value")
     j = vals.join(_range_bounds(lab_ranges), "test_name", "left")
-    q = (F.percentile(v, QUARTILES) if exact
+    q = (F.percentile(v, _quartiles()) if exact
          else F.percentile_approx(v, QUARTILES, 10000))
     stats = j.groupBy("test_name").agg(
         F.count(v).alias("n_results"),
