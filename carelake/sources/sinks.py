@@ -61,10 +61,12 @@ def file_checksums(spark: SparkSession, paths, glob: str | None = None) -> DataF
     meta = listing.select("path", "length", "modificationTime")
     small = listing.where(F.col("length") <= INLINE_HASH_LIMIT).select(
         "path", "length", F.sha2(F.col("content"), 256).alias("sha256"))
-    large = (meta.where(F.col("length") > INLINE_HASH_LIMIT).select("path", "length")
-             .repartition("path")
-             .mapInPandas(_stream_sha256, "path string, length bigint, sha256 string"))
-    hashed = small.unionByName(large)
+    big = meta.where(F.col("length") > INLINE_HASH_LIMIT).select("path", "length")
+    hashed = small
+    if big.limit(1).count():
+        large = big.repartition("path").mapInPandas(
+            _stream_sha256, "path string, length bigint, sha256 string")
+        hashed = small.unionByName(large)
     return hashed.join(meta.select("path", "modificationTime"), "path").select(
         "path",
         F.element_at(F.split("path", "/"), -1).alias("file_name"),

@@ -59,17 +59,21 @@ class LabIngest:
         alerts = _not_stored(alerts, _read_or_none(self.spark, self.alerts), "lab_result_id")
         alerts.write.mode("append").parquet(self.alerts)
         new.write.mode("append").partitionBy("test_name").parquet(self.refined)
-        # Days are taken from the whole batch, not only its new rows, so a
-        # replayed batch still refreshes the days it touched.
+        # Months are taken from the whole batch, not only its new rows, so a
+        # replayed batch still refreshes what it touched.  The count table is
+        # partitioned by month; touched months are recomputed from the refined
+        # table and replaced (dynamic partition overwrite).
+        month = F.trunc(F.col("collection_date"), "month")
         touched = clean.where(F.col("test_name").isNotNull()
                               & F.col("collection_date").isNotNull()) \
-            .select(F.col("collection_date").alias("day")).distinct()
+            .select(month.alias("month")).distinct()
         refined = self.spark.read.parquet(self.refined)
-        days = refined.where(F.col("test_name").isNotNull() & F.col("collection_date").isNotNull()) \
-            .withColumn("day", F.col("collection_date")).join(touched, "day", "left_semi")
-        counts = daily_counts(days, self.ranges)
+        rows = refined.where(F.col("test_name").isNotNull() & F.col("collection_date").isNotNull()) \
+            .withColumns({"day": F.col("collection_date"), "month": month}) \
+            .join(touched, "month", "left_semi")
+        counts = daily_counts(rows, self.ranges).withColumn("month", F.trunc("day", "month"))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.daily))
+         .partitionBy("month").parquet(self.daily))
         new.unpersist()
 
 
