@@ -160,7 +160,7 @@ def lab_statistics(labs: DataFrame, lab_ranges: DataFrame, trends: DataFrame,
         .select("test_name", "test_value")
     j = vals.join(_range_bounds(lab_ranges), "test_name", "left")
     q = (F.percentile(v, _quartiles()) if exact
-         else F.percentile_approx(v, QUARTILES, 10000))
+         else F.percentile_approx(v, _quartiles(), 10000))
     stats = j.groupBy("test_name").agg(
         F.count(v).alias("n_results"),
         F.avg(v).alias("_mean"),
