@@ -96,12 +96,13 @@ def zone_manifest(spark: SparkSession, zone_dir: str, tables) -> DataFrame:
     for c in counted[1:]:
         rows = rows.unionByName(c)
     sums = file_checksums(spark, [f"{zone_dir}/{t}" for t in tables], glob="*.parquet")
-    out = sums.join(rows, "path", "left")
+    out = sums.join(rows.drop("table"), "path", "left")
     zone_name = zone_dir.split("/")[-1]
+    rel = F.regexp_extract(F.col("path"), r"/" + zone_name + r"/(.*)$", 1)
     return out.select(
         F.lit(zone_name).alias("zone"),
-        "table",
-        F.regexp_extract(F.col("path"), r"/" + zone_name + r"/(.*)$", 1).alias("file"),
+        F.split(rel, "/")[0].alias("table"),
+        rel.alias("file"),
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         "schema", "size_bytes", "sha256",
         F.col("modified").alias("written_at"),
