@@ -33,7 +33,7 @@ def histogram(values: DataFrame, value_col: str, bins, group_cols=()) -> DataFra
     v = F.col(value_col)
     vals = values.where(v.isNotNull()).select(*group_cols, v.cast("double").alias("_v"))
     stats = vals.groupBy(*group_cols).agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"),
-                                          F.max("_v").alias("_max"))
+                                          F.max("_v").alias("_max")).where(F.col("_n") > 0)
     flat = F.col("_min") == F.col("_max")
     stats = stats.select(
         *group_cols, "_n", "_min", "_max",

@@ -31,6 +31,9 @@ def _bodies() -> dict[str, str]:
         "link_facts": c.LINK_FACTS_SQL,
         "orphan_rates": c.ORPHAN_RATES_SQL,
         "pii_split_patients": c.PII_SPLIT_PATIENTS_SQL,
+        "quality_report": c.QUALITY_REPORT_SQL,
+        "quality_overview": c.QUALITY_OVERVIEW_SQL,
+        "date_parse_failures": c.DATE_PARSE_FAILURES_SQL,
     }
     out.update(analytics_sql.QUERIES)
     out.update(anomalies_sql.QUERIES)

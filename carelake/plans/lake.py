@@ -140,10 +140,7 @@ def build_lake(spark: SparkSession, source_dir: str, lake_dir: str, as_of=None)
     refined = sinks.zone_manifest(spark, f"{lake_dir}/refined", REFINED_TABLES)
     sinks.write_json_lines(refined, f"{lake_dir}/refined/_manifest")
     refresh_consumption(spark, lake_dir, source_dir)
-    report = quality.quality_report(t)
-    sinks.write_json_lines(report, f"{lake_dir}/quality/lines")
-    sinks.write_json_document(report, f"{lake_dir}/quality/report.json", key="datasets")
-    return spark.read.schema(quality.REPORT_SCHEMA).json(f"{lake_dir}/quality/lines")
+    return quality.write_quality_report(quality.quality_report(t), f"{lake_dir}/quality")
 
 
 def merge_into_refined(spark: SparkSession, batch_raw: DataFrame, refined_path: str) -> int:

@@ -68,6 +68,15 @@ def link_facts(facts: dict[str, DataFrame], patients: DataFrame) -> DataFrame:
                                                   "orphan_record")
 
 
+def link_facts_from_refined(spark, refined_dir: str) -> DataFrame:
+    """link_facts rows read from refined fact tables that carry orphan_record."""
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{refined_dir}/{t}").select(
+            F.lit(t).alias("table"), F.col(k).alias("record_id"), "patient_id", "orphan_record")
+        for t, k in FACT_KEYS.items()
+    ])
+
+
 def orphan_rates(linked: DataFrame) -> DataFrame:
     """Records and orphans per fact table, all five tables present."""
     from carelake.functions import round_half_even

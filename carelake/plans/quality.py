@@ -116,3 +116,12 @@ def quality_overview(report: DataFrame) -> DataFrame:
     return report.select("dataset", "rows_in", "rows_out",
                          counter("duplicates_removed").alias("duplicates"),
                          counter("nulls_handled").alias("nulls"))
+
+
+def write_quality_report(report: DataFrame, folder: str) -> DataFrame:
+    """Write the report as ``report.json`` (one document) and ``lines`` (one
+    JSON object per dataset); return the rows read back from the lines."""
+    from carelake.sources import sinks
+    sinks.write_json_lines(report, f"{folder}/lines")
+    sinks.write_json_document(report, f"{folder}/report.json", key="datasets")
+    return report.sparkSession.read.schema(REPORT_SCHEMA).json(f"{folder}/lines")

@@ -42,8 +42,14 @@ def clean_patients_nested(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.public(_t(spark, source_dir).beta, cleaning.PATIENT_COLUMNS)
 
 
-def clean_labs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.public(_t(spark, source_dir).labs, cleaning.LAB_COLUMNS)
+def clean_labs(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Cleaned lab results, written to the refined zone partitioned by test
+    name (replacing earlier output) and read back."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    path = f"{lake_dir}/refined/lab_results"
+    sinks.write_table(cleaning.public(_t(spark, source_dir).labs, cleaning.LAB_COLUMNS), path,
+                      partition_by="test_name")
+    return spark.read.parquet(path).select(*cleaning.LAB_COLUMNS)
 
 
 def clean_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,17 +68,33 @@ def clean_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.public(_t(spark, source_dir).variants, cleaning.VARIANT_COLUMNS)
 
 
-def unify_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _t(spark, source_dir).patients
+def unify_patients(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Unified patients, written to the refined zone and read back."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    path = f"{lake_dir}/refined/patients"
+    sinks.write_table(_t(spark, source_dir).patients, path)
+    return spark.read.parquet(path)
 
 
-def pii_split_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return patients.pii_split(_t(spark, source_dir).patients)[0]
+def pii_split_patients(spark: SparkSession, source_dir: str,
+                       lake_dir: str | None = None) -> DataFrame:
+    """Patients without direct identifiers; the identifiers go to a separate
+    restricted table (``restricted/patient_identifiers``) keyed by site and id."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    analytic, restricted = patients.pii_split(_t(spark, source_dir).patients)
+    sinks.write_table(restricted, f"{lake_dir}/restricted/patient_identifiers")
+    sinks.write_table(analytic, f"{lake_dir}/refined/patients_deidentified")
+    return spark.read.parquet(f"{lake_dir}/refined/patients_deidentified")
 
 
-def link_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_facts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Orphan flags of every fact record; the five fact tables are written to
+    the refined zone with ``orphan_record`` and ``_source_file``, and the
+    result is read from them."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
     t = _t(spark, source_dir)
-    return patients.link_facts(t.facts(), t.patients)
+    lake.write_refined(t, lake_dir)
+    return patients.link_facts_from_refined(spark, f"{lake_dir}/refined")
 
 
 def orphan_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,8 +102,12 @@ def orphan_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return patients.orphan_rates(patients.link_facts(t.facts(), t.patients))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_report(_t(spark, source_dir))
+def quality_report(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The quality report, written as one JSON document and as JSON lines,
+    read back from the lines."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    return quality.write_quality_report(quality.quality_report(_t(spark, source_dir)),
+                                        f"{lake_dir}/quality")
 
 
 def quality_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,8 +259,12 @@ def _flags(t: SourceTables) -> DataFrame:
                                    t.lab_ranges, t.gene_reference)
 
 
-def anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flags(_t(spark, source_dir))
+def anomaly_flags(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """All anomaly flags, written to the consumption zone and read back."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    path = f"{lake_dir}/consumption/anomaly_flags"
+    sinks.write_table(_flags(_t(spark, source_dir)), path)
+    return spark.read.parquet(path)
 
 
 def anomaly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
