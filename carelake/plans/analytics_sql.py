@@ -260,7 +260,71 @@ SELECT o.patient_id, o.medication_name, count(*) AS orders,
   max(CASE WHEN e >= start_date THEN e END) AS last_end
 FROM o GROUP BY o.patient_id, o.medication_name"""
 
+
+
+def _histogram_sql(values: str, bins: str, group: str | None, extra: str = "") -> str:
+    """Equal-width bins by their definition: bin k holds lo+(k-1)w <= v < lo+kw,
+    the last bin also v = hi; empty bins included."""
+    g = f"{group}, " if group else ""
+    on = f"v.{group} = s.{group} AND " if group else ""
+    return f"""
+WITH v AS ({values}),
+s0 AS (SELECT {g}min(x) AS mn, max(x) AS mx, count(*) AS n, avg(x) AS m,
+              quantile_cont(x, 0.5) AS med FROM v GROUP BY ALL),
+s AS (SELECT *, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi, {bins} AS nb FROM s0),
+b AS (SELECT s.*, (hi - lo) / nb AS w, k FROM s, range(1, 101) r(k) WHERE k <= nb)
+SELECT {"b." + group + ", " if group else ""}CAST(k AS INT) AS bin, lo + (k - 1) * w AS bin_low,
+  lo + k * w AS bin_high, b.n, b.m, b.med, w,
+  (SELECT count(*) FROM v WHERE {on.replace("s.", "b.")}x >= lo + (k - 1) * w
+     AND (x < lo + k * w OR (k = nb AND x <= hi))) AS cnt {extra}
+FROM b"""
+
+
+AGE_HISTOGRAM_SQL = f"""
+SELECT bin, bin_low, bin_high, cnt AS patients, m AS age_mean, med AS age_median FROM (
+{_histogram_sql("SELECT age_years AS x FROM unify_patients WHERE age_years IS NOT NULL",
+                "20", None)})"""
+
+LAB_HISTOGRAMS_SQL = f"""
+SELECT h.test_name, bin, bin_low, bin_high, cnt AS n_values, cnt / (n * w) AS density,
+  TRY_CAST(g.normal_low AS DOUBLE) AS normal_low, TRY_CAST(g.normal_high AS DOUBLE)
+  AS normal_high, g.unit
+FROM ({_histogram_sql(
+    "SELECT test_name, test_value AS x FROM clean_labs WHERE test_value IS NOT NULL "
+    "AND test_name IN (SELECT test_name FROM (" + TOP_TESTS_SQL + "))", "30", "test_name")}) h
+LEFT JOIN lab_ranges g ON h.test_name = g.test_name"""
+
+HIGH_RISK_HISTOGRAMS_SQL = f"""
+SELECT measure, bin, bin_low, bin_high, cnt AS patients,
+  (SELECT count(*) FROM ({HIGH_RISK_PATIENTS_SQL})) AS cohort_size
+FROM ({_histogram_sql(
+    "SELECT 'max_hba1c' AS measure, max_hba1c AS x FROM (" + HIGH_RISK_PATIENTS_SQL + ") "
+    "UNION ALL SELECT 'pathogenic_variant_count', CAST(pathogenic_variant_count AS DOUBLE) "
+    "FROM (" + HIGH_RISK_PATIENTS_SQL + ")",
+    "least(100, CASE WHEN measure = 'max_hba1c' THEN greatest(5, n // 3) "
+    "ELSE greatest(5, CAST(ceil(mx) AS BIGINT)) END)", "measure")})"""
+
+LAB_STATISTICS_STACKED_SQL = f"""
+WITH st AS ({LAB_STATISTICS_SQL}),
+tc AS (SELECT test_name, CAST(count(*) FILTER (WHERE trend = 'worsening') AS DOUBLE) AS w,
+              CAST(count(*) FILTER (WHERE trend = 'improving') AS DOUBLE) AS i
+       FROM lab_trends GROUP BY test_name),
+has AS (SELECT count(*) > 0 AS t FROM lab_trends)
+SELECT test_name, CAST(n_results AS DOUBLE), mean, median, std, p25, p75, normal_low, normal_high,
+  CAST(out_of_range_count AS DOUBLE), CAST(critical_flag_count AS DOUBLE), pct_out_of_range,
+  CASE WHEN (SELECT t FROM has) THEN NULL ELSE 0.0 END,
+  CASE WHEN (SELECT t FROM has) THEN NULL ELSE 0.0 END
+FROM st
+UNION ALL
+SELECT test_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, w, i
+FROM tc WHERE (SELECT t FROM has)"""
+
 QUERIES = {
+    "age_histogram": AGE_HISTOGRAM_SQL,
+    "lab_histograms": LAB_HISTOGRAMS_SQL,
+    "high_risk_histograms": HIGH_RISK_HISTOGRAMS_SQL,
+    "lab_statistics_stacked": LAB_STATISTICS_STACKED_SQL,
     "patient_summary": PATIENT_SUMMARY_SQL,
     "lab_trends": LAB_TRENDS_SQL,
     "lab_statistics": LAB_STATISTICS_SQL,

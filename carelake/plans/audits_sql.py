@@ -36,7 +36,19 @@ FROM (
   UNION ALL SELECT patient_id, sample_date, 'variants', variant_id, gene FROM clean_variants
 ) WHERE patient_id IS NOT NULL AND event_date IS NOT NULL"""
 
+_RAW = (("alpha_patients", "patient_id"), ("beta_patients", "patientID"),
+        ("lab_results", "lab_result_id"), ("diagnoses", "diagnosis_id"),
+        ("medications", "medication_id"), ("clinical_notes", "note_id"),
+        ("variants", "variant_id"))
+
+DUPLICATE_CONFLICTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS dataset, CAST(k AS VARCHAR) AS record_id, count(*) AS copies,
+  count(DISTINCT r) AS versions, min(_rn) - 1 AS first_position
+FROM (SELECT x AS r, x.{k} AS k, row_number() OVER () AS _rn FROM (SELECT * FROM {t}) x)
+GROUP BY k HAVING count(*) > 1""" for t, k in _RAW)
+
 QUERIES = {
+    "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
     "patient_fact_profile": PATIENT_FACT_PROFILE_SQL,
     "patient_timeline": PATIENT_TIMELINE_SQL,
 }
