@@ -78,3 +78,55 @@ class SourceTables:
         return {"lab_results": self.labs, "diagnoses": self.diagnoses,
                 "medications": self.medications, "clinical_notes": self.notes,
                 "variants": self.variants}
+
+
+class DeliveredFiles(SourceTables):
+    """Raw tables as delivered files of mixed formats.
+
+    `files` maps each table name to ``(format, path)``: "csv" (headered,
+    all text), "json" (records, all text), "nested_json" (nested-site
+    patients), "parquet"; lookups also accept "json_map" (an object keyed by
+    test or gene) and "csv".  Paths may be files or folders.
+    """
+
+    _CSV_COLUMNS = {"alpha_patients": src.FLAT_PATIENT_COLUMNS,
+                    "diagnoses": src.DIAGNOSIS_COLUMNS,
+                    "medications": src.MEDICATION_COLUMNS,
+                    "clinical_notes": src.NOTE_COLUMNS}
+
+    def __init__(self, spark: SparkSession, files: dict[str, tuple[str, str]], as_of=None):
+        super().__init__(spark, "", as_of)
+        self.files = files
+
+    def raw(self, name: str) -> DataFrame:
+        fmt, path = self.files[name]
+        if fmt == "parquet":
+            return src.scan_parquet(self.spark, path)
+        if fmt == "csv":
+            return src.scan_csv(self.spark, path, self._CSV_COLUMNS[name])
+        if fmt == "json":
+            return src.scan_json_records(self.spark, path, self._CSV_COLUMNS[name])
+        if fmt == "nested_json":
+            return src.scan_nested_json(self.spark, path)
+        raise ValueError(f"unknown format {fmt!r} for {name}")
+
+    @cached_property
+    def lab_ranges(self) -> DataFrame:
+        fmt, path = self.files["lab_ranges"]
+        df = (src.scan_lab_ranges_json(self.spark, path) if fmt == "json_map"
+              else self.spark.read.parquet(path))
+        return src.lab_ranges_numeric(df)
+
+    @cached_property
+    def gene_reference(self) -> DataFrame:
+        fmt, path = self.files["gene_reference"]
+        return (src.scan_gene_reference_json(self.spark, path) if fmt == "json_map"
+                else self.spark.read.parquet(path))
+
+    @cached_property
+    def icd10_chapters(self) -> DataFrame:
+        fmt, path = self.files["icd10_chapters"]
+        if fmt == "csv":
+            return src.scan_icd_chapters_csv(self.spark, path)
+        df = src.scan_parquet(self.spark, path)
+        return df.withColumn("ordinal", df[src.ARRIVAL]).drop(*src.INTERNAL)

@@ -92,14 +92,16 @@ def _string_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def scan_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, columns, multiline: bool = True) -> DataFrame:
     """Headered CSV with every column read as text, nothing inferred.
 
-    Empty fields become null; other missing-value tokens stay text for the
-    cleaning rules to decide.
+    Quotes are escaped by doubling; quoted fields may span lines (set
+    `multiline=False` for files known to have none, which keeps them
+    splittable).  Empty fields become null; other missing-value tokens stay
+    text for the cleaning rules to decide.
     """
     df = (spark.read.schema(_string_schema(columns))
-          .option("header", True).option("escape", '"').option("multiLine", False)
+          .option("header", True).option("escape", '"').option("multiLine", multiline)
           .option("mode", "FAILFAST").csv(path))
     return _with_text_arrival(df)
 
@@ -119,6 +121,35 @@ def scan_nested_json(spark: SparkSession, path: str, multiline: bool = True) ->
     return _with_text_arrival(df)
 
 
+LAB_RANGE_FIELDS = ("unit", "normal_low", "normal_high", "critical_low", "critical_high")
+
+
+def scan_lab_ranges_json(spark: SparkSession, path: str) -> DataFrame:
+    """Lab ranges from a JSON object keyed by test name; bounds keep the text
+    they are written with (70, 3.0)."""
+    fields = ", ".join(f"{f} string" for f in LAB_RANGE_FIELDS)
+    doc = spark.read.text(path, wholetext=True)
+    m = doc.select(F.explode(F.from_json("value", f"map<string, struct<{fields}>>")))
+    return m.select(F.col("key").alias("test_name"), *[F.col(f"value.{f}").alias(f)
+                                                       for f in LAB_RANGE_FIELDS])
+
+
+def scan_gene_reference_json(spark: SparkSession, path: str) -> DataFrame:
+    """Genes of interest from a JSON object keyed by gene symbol."""
+    doc = spark.read.text(path, wholetext=True)
+    m = doc.select(F.explode(F.from_json(
+        "value", "map<string, struct<full_name string, associated_cancers array<string>, "
+                 "chromosome string>>")))
+    return m.select(F.col("key").alias("gene"), "value.full_name", "value.associated_cancers",
+                    "value.chromosome")
+
+
+def scan_icd_chapters_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Chapter ranges from CSV (code_range, chapter_name) with their file-order priority."""
+    df = scan_csv(spark, path, ("code_range", "chapter_name"))
+    return df.withColumn("ordinal", F.col(ARRIVAL)).drop(ARRIVAL, SOURCE_FILE)
+
+
 def read_lab_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reference ranges per test; bounds kept as written, plus numeric copies."""
     df = spark.read.parquet(table_path(source_dir, "lab_ranges"))
