@@ -33,6 +33,7 @@ def _bodies() -> dict[str, str]:
         "pii_split_patients": c.PII_SPLIT_PATIENTS_SQL,
         "quality_report": c.QUALITY_REPORT_SQL,
         "quality_overview": c.QUALITY_OVERVIEW_SQL,
+        "build_lake": c.QUALITY_REPORT_SQL,
         "date_parse_failures": c.DATE_PARSE_FAILURES_SQL,
     }
     out.update(analytics_sql.QUERIES)

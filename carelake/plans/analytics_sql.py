@@ -320,7 +320,34 @@ UNION ALL
 SELECT test_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, w, i
 FROM tc WHERE (SELECT t FROM has)"""
 
+LAB_DENSITY_SQL = f"""
+WITH t AS ({TOP_TESTS_SQL}),
+v AS (SELECT test_name, test_value AS x FROM clean_labs
+      WHERE test_value IS NOT NULL AND test_name IN (SELECT test_name FROM t)),
+s AS (SELECT test_name, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx
+      FROM v GROUP BY test_name HAVING count(DISTINCT x) >= 2),
+g AS (SELECT test_name, p, (mn - (mx - mn) / 2) + p * ((mx - mn) * 2 / 999) AS gx, n,
+             sd * pow(CAST(n AS DOUBLE), -0.2) AS h
+      FROM s, range(0, 1000) r(p))
+SELECT g.test_name, CAST(p AS INT) AS point, gx AS x,
+  sum(exp(-0.5 * ((gx - v.x) / h) * ((gx - v.x) / h))) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN v USING (test_name) GROUP BY g.test_name, p, gx, n, h"""
+
+LAB_RESULTS_FOR_TEST_SQL = f"""
+SELECT l.*, coalesce(test_value < g.nl OR test_value > g.nh, false) AS out_of_range,
+  coalesce(test_value < g.cl OR test_value > g.ch, false) AS critical
+FROM clean_labs l LEFT JOIN {_RANGES} g USING (test_name) WHERE l.test_name = 'hba1c'"""
+
 QUERIES = {
+    "lab_density": LAB_DENSITY_SQL,
+    "lab_results_for_test": LAB_RESULTS_FOR_TEST_SQL,
+    "stream_refined_labs": "SELECT * FROM clean_labs",
+    "stream_lab_daily_counts": f"""
+SELECT l.test_name, collection_date AS day, count(*) AS results,
+  count(DISTINCT patient_id) AS patients,
+  count(*) FILTER (WHERE coalesce(test_value < g.cl OR test_value > g.ch, false)) AS critical
+FROM clean_labs l LEFT JOIN {_RANGES} g USING (test_name)
+WHERE l.test_name IS NOT NULL AND collection_date IS NOT NULL GROUP BY 1, 2""",
     "age_histogram": AGE_HISTOGRAM_SQL,
     "lab_histograms": LAB_HISTOGRAMS_SQL,
     "high_risk_histograms": HIGH_RISK_HISTOGRAMS_SQL,

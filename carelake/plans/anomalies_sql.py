@@ -59,6 +59,9 @@ SELECT v.patient_id, 'A5_genomics_chromosome_mismatch' AS anomaly_type,
 FROM clean_variants v JOIN gene_reference g ON {strip_sql('v.gene')} = g.gene
 WHERE coalesce({strip_sql('v.chromosome')}, 'None') IS DISTINCT FROM g.chromosome"""
 
+STREAM_CRITICAL_LAB_ALERTS_SQL = ANOMALY_CRITICAL_LAB_SQL.replace(
+    "SELECT l.patient_id,", "SELECT l.lab_result_id, l.patient_id,", 1)
+
 ANOMALY_FLAGS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({q})" for q in (ANOMALY_IMPOSSIBLE_AGE_SQL, ANOMALY_AGE_DIAGNOSIS_SQL,
                                      ANOMALY_CRITICAL_LAB_SQL, ANOMALY_MEDICATION_OVERLAP_SQL,
@@ -80,4 +83,6 @@ QUERIES = {
     "anomaly_chromosome": ANOMALY_CHROMOSOME_SQL,
     "anomaly_flags": ANOMALY_FLAGS_SQL,
     "anomaly_counts": ANOMALY_COUNTS_SQL,
+    "stream_critical_lab_alerts": STREAM_CRITICAL_LAB_ALERTS_SQL,
+    "stream_medication_overlap_alerts": ANOMALY_MEDICATION_OVERLAP_SQL,
 }

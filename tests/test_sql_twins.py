@@ -3,6 +3,7 @@
 import pytest
 
 from carelake import queries as q
+from carelake import streaming
 from carelake.oracle import oracle_queries
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
@@ -21,7 +22,8 @@ def source(request, data_dir):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, source, name):
     path, con = source
-    got = rows_of_spark(getattr(q, name)(spark, path))
+    fn = getattr(q, name, None) or getattr(streaming, name)
+    got = rows_of_spark(fn(spark, path))
     want = rows_of_sql(con, oracle_queries()[name])
     problems = diff(got, want)
     assert not problems, "\n".join(problems)
