@@ -206,3 +206,54 @@ def test_chapter_patients_approx_within_bounds(spark, data_dir):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert (got[k] == n) if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def _links_brute_force(pdf):
+    """Union-find over patient rows linked by e-mail, phone digits or name + birth date."""
+    import re
+    pdf = pdf[pdf["patient_id"].notna()].reset_index(drop=True)
+    node = (pdf["site_id"] + ":" + pdf["patient_id"]).tolist()
+    parent = list(range(len(pdf)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    seen = {}
+    for i, r in pdf.iterrows():
+        keys = []
+        if r["contact_email"] is not None:
+            keys.append("e" + r["contact_email"].strip().lower())
+        if r["contact_phone"] is not None and re.sub("[^0-9]", "", r["contact_phone"]):
+            keys.append("p" + re.sub("[^0-9]", "", r["contact_phone"]))
+        if r["first_name"] is not None and r["last_name"] is not None \
+                and r["date_of_birth"] is not None:
+            keys.append("n" + r["first_name"].lower() + "|" + r["last_name"].lower() + "|"
+                        + str(r["date_of_birth"]))
+        for k in keys:
+            if k in seen:
+                a, b = find(i), find(seen[k])
+                parent[max(a, b)] = min(a, b)
+            else:
+                seen[k] = i
+    groups = {}
+    for i in range(len(pdf)):
+        groups.setdefault(find(i), []).append(i)
+    out = {}
+    for members in groups.values():
+        if len(members) >= 2:
+            ident = min(node[m] for m in members)
+            for m in members:
+                out[(pdf["site_id"][m], pdf["patient_id"][m])] = (ident, len(members))
+    return out
+
+
+def test_identity_links_on_tables(spark, data_dir):
+    for name in ("odd", "sf0.01"):
+        path = os.path.join(data_dir, name)
+        t = SourceTables(spark, path)
+        got = {(r["site_id"], r["patient_id"]): (r["identity"], r["group_size"])
+               for r in q.patient_identity_links(spark, path).collect()}
+        assert got == _links_brute_force(t.patients.toPandas()), name
