@@ -133,14 +133,19 @@ def refresh_consumption(spark: SparkSession, lake_dir: str, source_dir: str) ->
 
 
 def build_lake(spark: SparkSession, source_dir: str, lake_dir: str, as_of=None) -> DataFrame:
-    """Run the whole batch job and return the quality report as written."""
+    """Run the whole batch job and return the quality report as written.
+
+    The quality counters are observed while the refined tables are written,
+    so the report needs no second pass over the cleaned data.
+    """
     lake_dir = lake_dir.rstrip("/")
-    t = SourceTables(spark, source_dir, as_of)
+    t = quality.ObservedTables(spark, source_dir, as_of)
     write_refined(t, lake_dir)
+    report = t.report()
     refined = sinks.zone_manifest(spark, f"{lake_dir}/refined", REFINED_TABLES)
     sinks.write_json_lines(refined, f"{lake_dir}/refined/_manifest")
     refresh_consumption(spark, lake_dir, source_dir)
-    return quality.write_quality_report(quality.quality_report(t), f"{lake_dir}/quality")
+    return quality.write_quality_report(report, f"{lake_dir}/quality")
 
 
 def merge_into_refined(spark: SparkSession, batch_raw: DataFrame, refined_path: str) -> int:

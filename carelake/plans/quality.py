@@ -1,114 +1,160 @@
-"""Data-quality report: rows in, rows out and issue counters per raw source."""
+"""Data-quality report: rows in, rows out and issue counters per raw source.
+
+Counters are defined once (`counter_specs`) and computed either as plain
+aggregates over the cleaned tables (`quality_report`) or as observed
+metrics riding on the refined writes of the lake job (`ObservedTables`),
+which costs no extra pass over the data.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.plans import cleaning
 from carelake.plans.tables import SourceTables
 
 REPORT_SCHEMA = "dataset string, rows_in bigint, rows_out bigint, issues map<string,bigint>"
 
 
-def _record(dataset: str, raw: DataFrame, agg: DataFrame, rows_out: str,
-            counters: dict[str, object]) -> DataFrame:
-    """One report row: raw count as a scalar subquery beside the cleaned aggregate."""
-    rows_in = raw.select(F.count(F.lit(1))).scalar()
-    pairs = []
-    for name, expr in counters.items():
-        pairs += [F.lit(name), expr.cast("long")]
-    return agg.select(
-        F.lit(dataset).alias("dataset"),
-        rows_in.cast("long").alias("rows_in"),
-        F.col(rows_out).cast("long").alias("rows_out"),
-        F.create_map(*pairs).alias("issues"),
-    )
-
+def counter_specs() -> dict[str, tuple[str, dict]]:
+    """dataset -> (cleaned frame attribute, {counter: aggregate}).
 
-def _dup(rows_in, kept: str = "_kept"):
-    return rows_in - F.col(kept)
+    ``_kept`` counts rows after dedup; for variants ``_ok`` counts reliable
+    calls.  Every counter is taken after dedup.
+    """
+    def n():
+        return F.count(F.lit(1))
+
+    def patients():
+        return {"_kept": n(),
+                "discharge_before_admission_nulled": F.count_if("_discharge_nulled"),
+                "nulls_handled": F.count_if("_sex_missing")}
+    return {
+        "alpha_patients": ("alpha", patients()),
+        "beta_patients": ("beta", patients()),
+        "lab_results": ("labs", {
+            "_kept": n(), "negative_test_values_nulled": F.count_if("_value_nonpos"),
+            "nulls_handled": F.count_if(F.col("test_value").isNull())}),
+        "diagnoses": ("diagnoses", {
+            "_kept": n(), "nulls_handled": F.count_if(F.col("patient_id").isNull())
+            + F.count_if(F.col("icd10_code").isNull())}),
+        "medications": ("medications", {
+            "_kept": n(), "end_before_start_nulled": F.count_if("_end_nulled"),
+            "nulls_handled": F.count_if(F.col("medication_name").isNull()
+                                        | F.col("patient_id").isNull())}),
+        "clinical_notes": ("notes", {
+            "_kept": n(), "nulls_handled": F.count_if(F.col("patient_id").isNull()
+                                                      | F.col("note_category").isNull())}),
+        "variants": ("variants_deduped", {
+            "_kept": n(), "_ok": F.count_if("_reliable"),
+            "low_read_depth_filtered": F.count_if("_low_depth"),
+            "invalid_allele_frequency_filtered": F.count_if("_bad_af"),
+            "missing_clinical_significance_filtered": F.count_if("_no_sig"),
+            "nulls_handled": F.count_if(F.col("read_depth").isNull())
+            + F.count_if("_af_missing")}),
+    }
+
+
+def _issues(dataset: str, rows_in, get) -> tuple[object, object]:
+    """(rows_out, ordered issue pairs) from counter values fetched with `get`."""
+    kept = get("_kept")
+    pairs = [("duplicates_removed", rows_in - kept)]
+    spec = counter_specs()[dataset][1]
+    if dataset == "variants":
+        ok = get("_ok")
+        pairs += [(k, get(k)) for k in ("low_read_depth_filtered",
+                                         "invalid_allele_frequency_filtered",
+                                         "missing_clinical_significance_filtered")]
+        pairs += [("unreliable_calls_filtered", kept - ok), ("reliable_calls_retained", ok),
+                  ("nulls_handled", get("nulls_handled"))]
+        return ok, pairs
+    pairs += [(k, get(k)) for k in spec if not k.startswith("_")]
+    return kept, pairs
 
 
 def quality_report(t: SourceTables) -> DataFrame:
     """One record per source: dataset, rows_in, rows_out, issues (name -> count).
 
-    ``duplicates_removed`` is rows in minus distinct record ids; every other
-    counter counts rows kept after dedup.
+    ``duplicates_removed`` is rows in minus distinct record ids; the other
+    counters count rows kept after dedup.  Each source is one aggregate over
+    its cleaned rows plus a raw row count.
     """
-    n = F.count(F.lit(1)).alias("_kept")
     out = []
-
-    for name, clean in (("alpha_patients", t.alpha), ("beta_patients", t.beta)):
-        raw = t.raw(name)
-        rows_in = raw.select(F.count(F.lit(1))).scalar()
-        agg = clean.agg(n, F.count_if("_discharge_nulled").alias("_dis"),
-                        F.count_if("_sex_missing").alias("_sex"))
-        out.append(_record(name, raw, agg, "_kept", {
-            "duplicates_removed": _dup(rows_in),
-            "discharge_before_admission_nulled": F.col("_dis"),
-            "nulls_handled": F.col("_sex"),
-        }))
-
-    raw = t.raw("lab_results")
-    rows_in = raw.select(F.count(F.lit(1))).scalar()
-    agg = t.labs.agg(n, F.count_if("_value_nonpos").alias("_neg"),
-                     F.count_if(F.col("test_value").isNull()).alias("_nul"))
-    out.append(_record("lab_results", raw, agg, "_kept", {
-        "duplicates_removed": _dup(rows_in),
-        "negative_test_values_nulled": F.col("_neg"),
-        "nulls_handled": F.col("_nul"),
-    }))
-
-    raw = t.raw("diagnoses")
-    rows_in = raw.select(F.count(F.lit(1))).scalar()
-    agg = t.diagnoses.agg(n, (F.count_if(F.col("patient_id").isNull())
-                              + F.count_if(F.col("icd10_code").isNull())).alias("_nul"))
-    out.append(_record("diagnoses", raw, agg, "_kept", {
-        "duplicates_removed": _dup(rows_in),
-        "nulls_handled": F.col("_nul"),
-    }))
-
-    raw = t.raw("medications")
-    rows_in = raw.select(F.count(F.lit(1))).scalar()
-    agg = t.medications.agg(
-        n, F.count_if("_end_nulled").alias("_end"),
-        F.count_if(F.col("medication_name").isNull() | F.col("patient_id").isNull()).alias("_nul"))
-    out.append(_record("medications", raw, agg, "_kept", {
-        "duplicates_removed": _dup(rows_in),
-        "end_before_start_nulled": F.col("_end"),
-        "nulls_handled": F.col("_nul"),
-    }))
-
-    raw = t.raw("clinical_notes")
-    rows_in = raw.select(F.count(F.lit(1))).scalar()
-    agg = t.notes.agg(
-        n, F.count_if(F.col("patient_id").isNull() | F.col("note_category").isNull()).alias("_nul"))
-    out.append(_record("clinical_notes", raw, agg, "_kept", {
-        "duplicates_removed": _dup(rows_in),
-        "nulls_handled": F.col("_nul"),
-    }))
-
-    raw = t.raw("variants")
-    rows_in = raw.select(F.count(F.lit(1))).scalar()
-    agg = t.variants_deduped.agg(
-        n, F.count_if("_reliable").alias("_ok"), F.count_if("_low_depth").alias("_low"),
-        F.count_if("_bad_af").alias("_af"), F.count_if("_no_sig").alias("_sig"),
-        (F.count_if(F.col("read_depth").isNull())
-         + F.count_if("_af_missing")).alias("_nul"))
-    out.append(_record("variants", raw, agg, "_ok", {
-        "duplicates_removed": _dup(rows_in),
-        "low_read_depth_filtered": F.col("_low"),
-        "invalid_allele_frequency_filtered": F.col("_af"),
-        "missing_clinical_significance_filtered": F.col("_sig"),
-        "unreliable_calls_filtered": F.col("_kept") - F.col("_ok"),
-        "reliable_calls_retained": F.col("_ok"),
-        "nulls_handled": F.col("_nul"),
-    }))
+    for dataset, (attr, spec) in counter_specs().items():
+        agg = getattr(t, attr).agg(*[e.alias(k) for k, e in spec.items()])
+        rows_in = t.raw(dataset).select(F.count(F.lit(1))).scalar()
+        rows_out, pairs = _issues(dataset, rows_in, F.col)
+        out.append(agg.select(
+            F.lit(dataset).alias("dataset"), rows_in.cast("long").alias("rows_in"),
+            rows_out.cast("long").alias("rows_out"),
+            F.create_map(*[x for k, v in pairs for x in (F.lit(k), v.cast("long"))])
+            .alias("issues")))
     return reduce(DataFrame.unionByName, out)
 
 
+class ObservedTables(SourceTables):
+    """SourceTables whose cleaned frames carry the quality counters as
+    observed metrics, filled in by the first action that runs them."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of=None):
+        super().__init__(spark, source_dir, as_of)
+        self.observations: dict[str, Observation] = {}
+
+    def _observed(self, dataset: str, df: DataFrame) -> DataFrame:
+        spec = counter_specs()[dataset][1]
+        obs = Observation(f"quality_{dataset}")
+        self.observations[dataset] = obs
+        return df.observe(obs, *[e.alias(k) for k, e in spec.items()])
+
+    @cached_property
+    def alpha(self) -> DataFrame:
+        return self._observed("alpha_patients", cleaning.clean_patients_flat(
+            self.raw("alpha_patients")))
+
+    @cached_property
+    def beta(self) -> DataFrame:
+        return self._observed("beta_patients", cleaning.clean_patients_nested(
+            self.raw("beta_patients")))
+
+    @cached_property
+    def labs(self) -> DataFrame:
+        return self._observed("lab_results", cleaning.clean_labs(self.raw("lab_results")))
+
+    @cached_property
+    def diagnoses(self) -> DataFrame:
+        return self._observed("diagnoses", cleaning.clean_diagnoses(self.raw("diagnoses")))
+
+    @cached_property
+    def medications(self) -> DataFrame:
+        return self._observed("medications", cleaning.clean_medications(self.raw("medications")))
+
+    @cached_property
+    def notes(self) -> DataFrame:
+        return self._observed("clinical_notes", cleaning.clean_notes(self.raw("clinical_notes")))
+
+    @cached_property
+    def variants_deduped(self) -> DataFrame:
+        return self._observed("variants", cleaning.deduped_variants(self.raw("variants")))
+
+    @cached_property
+    def variants(self) -> DataFrame:
+        return self.variants_deduped.where(F.col("_reliable"))
+
+    def report(self) -> DataFrame:
+        """The quality report from the observed counters (call after the
+        cleaned frames have been written) and raw row counts."""
+        rows = []
+        for dataset in counter_specs():
+            metrics = self.observations[dataset].get
+            rows_in = self.raw(dataset).count()
+            rows_out, pairs = _issues(dataset, rows_in, lambda k: int(metrics[k]))
+            rows.append((dataset, rows_in, int(rows_out), {k: int(v) for k, v in pairs}))
+        return self.spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def quality_overview(report: DataFrame) -> DataFrame:
     """Rows in, rows out, duplicates and nulls per source; absent counters are 0."""
     def counter(k):
