@@ -65,6 +65,6 @@ A4 = ("A4_conflicting_medication_orders", "high")
 A5 = ("A5_genomics_chromosome_mismatch", "medium")
 ANOMALY_TYPES = (A1[0], A2[0], A3[0], A4[0], A5[0])
 
-# Lookups (lab ranges, genes, chapters) are small reference tables; above this
+# Lookups (lab ranges, genes, chapters) are small tables; above this
 # many rows they are joined instead of broadcast or compiled into expressions.
 LOOKUP_ROW_LIMIT = 2000

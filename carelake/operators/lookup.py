@@ -1,4 +1,4 @@
-"""Size-checked use of small reference tables."""
+"""Size-checked use of small lookup tables."""
 
 from __future__ import annotations
 

@@ -106,7 +106,7 @@ def medication_overlap(medications: DataFrame) -> DataFrame:
 
 def chromosome_mismatch(variants: DataFrame, genes: DataFrame) -> DataFrame:
     """A5: a known gene (trimmed, exact case) whose trimmed chromosome differs
-    from the reference; a null chromosome reads as None and is flagged."""
+    from the gene table; a null chromosome reads as None and is flagged."""
     ref = bounded_broadcast(genes.select(F.col("gene").alias("_g"),
                                          F.col("chromosome").alias("_expected")))
     g = strip_ws(F.col("gene"))

@@ -257,3 +257,28 @@ def test_identity_links_on_tables(spark, data_dir):
         got = {(r["site_id"], r["patient_id"]): (r["identity"], r["group_size"])
                for r in q.patient_identity_links(spark, path).collect()}
         assert got == _links_brute_force(t.patients.toPandas()), name
+
+
+def test_quality_report_conservation(spark, data_dir):
+    for name in ("odd", "sf0.01"):
+        for r in q.quality_report(spark, os.path.join(data_dir, name)).collect():
+            issues = r["issues"]
+            lost = issues["duplicates_removed"] + issues.get("unreliable_calls_filtered", 0)
+            assert r["rows_in"] == r["rows_out"] + lost, (name, r["dataset"])
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            t = SourceTables(spark, src)
+            results.append((sorted(map(tuple, t.labs.drop("_arrival").collect()), key=str),
+                            sorted(map(tuple, analytics.lab_trends(t.labs).collect()), key=str),
+                            sorted(map(tuple, anomalies.medication_overlap(t.medications)
+                                       .collect()), key=str)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
