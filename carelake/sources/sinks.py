@@ -19,13 +19,20 @@ def write_table(df: DataFrame, path: str, partition_by=None,
     """Replace the Parquet table at `path` (optionally Hive-partitioned).
 
     Overwriting makes a rerun or a restart after a failure leave one copy of
-    every row.
+    every row.  Partitioned writes are rebalanced on the partition columns,
+    which keeps the file count near data size / advisory partition size.
     """
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if cols:
+        # Gather each partition value into few tasks so that every task
+        # writes few directories; adaptive execution splits a large value
+        # into several advisory-sized tasks instead of one.
+        df = df.hint("rebalance", *cols)
     w = df.write.mode("overwrite")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
-    if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    if cols:
+        w = w.partitionBy(*cols)
     w.parquet(path)
 
 
