@@ -1,11 +1,11 @@
 """Relational building blocks shared by the jobs."""
 
-from carelake.operators.dedup import count_distinct_keys, keep_first
+from carelake.operators.dedup import keep_first
 from carelake.operators.linking import flag_orphans, known_keys
 from carelake.operators.lookup import bounded_broadcast, collect_lookup
 from carelake.operators.ranking import group_rank
 
 __all__ = [
-    "bounded_broadcast", "collect_lookup", "count_distinct_keys", "flag_orphans",
+    "bounded_broadcast", "collect_lookup", "flag_orphans",
     "group_rank", "keep_first", "known_keys",
 ]

@@ -20,10 +20,3 @@ def keep_first(df: DataFrame, key: str, order: str = ARRIVAL) -> DataFrame:
     """
     firsts = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
     return df.join(firsts, on=order, how="left_semi")
-
-
-def count_distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """One-row frame with the number of distinct keys, null counting once."""
-    return df.select(
-        (F.count_distinct(F.col(key)) + F.max(F.col(key).isNull().cast("int"))).alias("n")
-    )

@@ -33,11 +33,16 @@ def duplicate_conflicts(t: SourceTables, tables=RAW_TABLES) -> DataFrame:
         raw = t.raw(name)
         cols = [c for c in raw.columns if c not in INTERNAL]
         key = cols[0]
-        agg = raw.groupBy(F.col(key).cast("string").alias("record_id")).agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*cols)).alias("versions"),
-            F.min(ARRIVAL).alias("_first"),
+        # Repeated ids first, from a narrow aggregate on the id alone; whole
+        # rows are then compared only for those ids.
+        repeated = raw.groupBy(F.col(key).alias("_k")).agg(
+            F.count(F.lit(1)).alias("copies"), F.min(ARRIVAL).alias("_first")
         ).where(F.col("copies") > 1)
+        rows = raw.join(repeated.select("_k"), raw[key].eqNullSafe(F.col("_k")), "left_semi")
+        versions = rows.groupBy(F.col(key).alias("_k")).agg(
+            F.count_distinct(F.struct(*cols)).alias("versions"))
+        agg = repeated.join(versions, repeated["_k"].eqNullSafe(versions["_k"])).select(
+            repeated["_k"].cast("string").alias("record_id"), "copies", "versions", "_first")
         located = agg.join(_positions(raw), F.col("_first.file") == F.col("_file"), "left")
         parts.append(located.select(
             F.lit(name).alias("dataset"), "record_id", "copies", "versions",
