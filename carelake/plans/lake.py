@@ -47,6 +47,13 @@ def refined_fact(t: SourceTables, table: str) -> DataFrame:
     return flag_orphans(df, t.patients).select(*columns, "orphan_record", SOURCE_FILE)
 
 
+def refined_schemas(t: SourceTables) -> dict:
+    """Schemas of the refined tables (plans are analysed, nothing runs)."""
+    out = {"patients": t.patients.schema}
+    out.update({table: refined_fact(t, table).schema for table in REFINED_FACTS})
+    return out
+
+
 def write_refined(t: SourceTables, lake_dir: str) -> None:
     """Write the unified patients and the five orphan-flagged fact tables."""
     base = f"{lake_dir.rstrip('/')}/refined"
@@ -65,7 +72,8 @@ class RefinedTables:
     source_dir: str
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.lake_dir.rstrip('/')}/refined/{name}")
+        schema = refined_schemas(SourceTables(self.spark, self.source_dir))[name]
+        return sinks.read_table(self.spark, f"{self.lake_dir.rstrip('/')}/refined/{name}", schema)
 
     @property
     def patients(self) -> DataFrame:

@@ -68,10 +68,10 @@ def link_facts(facts: dict[str, DataFrame], patients: DataFrame) -> DataFrame:
                                                   "orphan_record")
 
 
-def link_facts_from_refined(spark, refined_dir: str) -> DataFrame:
+def link_facts_from_refined(spark, refined_dir: str, schemas: dict) -> DataFrame:
     """link_facts rows read from refined fact tables that carry orphan_record."""
     return reduce(DataFrame.unionByName, [
-        spark.read.parquet(f"{refined_dir}/{t}").select(
+        spark.read.schema(schemas[t]).parquet(f"{refined_dir}/{t}").select(
             F.lit(t).alias("table"), F.col(k).alias("record_id"), "patient_id", "orphan_record")
         for t, k in FACT_KEYS.items()
     ])

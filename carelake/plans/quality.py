@@ -147,8 +147,14 @@ class ObservedTables(SourceTables):
         """The quality report from the observed counters (call after the
         cleaned frames have been written) and raw row counts."""
         rows = []
-        for dataset in counter_specs():
-            metrics = self.observations[dataset].get
+        for dataset, (attr, spec) in counter_specs().items():
+            try:
+                metrics = self.observations[dataset].get
+            except Exception:
+                # An empty input can be pruned from the plan together with its
+                # observation; count it directly then (it is empty or tiny).
+                plain = SourceTables.__dict__[attr].func(self)
+                metrics = plain.agg(*[e.alias(k) for k, e in spec.items()]).first().asDict()
             rows_in = self.raw(dataset).count()
             rows_out, pairs = _issues(dataset, rows_in, lambda k: int(metrics[k]))
             rows.append((dataset, rows_in, int(rows_out), {k: int(v) for k, v in pairs}))

@@ -47,9 +47,9 @@ def clean_labs(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     name (replacing earlier output) and read back."""
     lake_dir = lake_dir or new_work_path(spark, "lake")
     path = f"{lake_dir}/refined/lab_results"
-    sinks.write_table(cleaning.public(_t(spark, source_dir).labs, cleaning.LAB_COLUMNS), path,
-                      partition_by="test_name")
-    return spark.read.parquet(path).select(*cleaning.LAB_COLUMNS)
+    labs = cleaning.public(_t(spark, source_dir).labs, cleaning.LAB_COLUMNS)
+    sinks.write_table(labs, path, partition_by="test_name")
+    return sinks.read_table(spark, path, labs.schema).select(*cleaning.LAB_COLUMNS)
 
 
 def clean_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def link_facts(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     lake_dir = lake_dir or new_work_path(spark, "lake")
     t = _t(spark, source_dir)
     lake.write_refined(t, lake_dir)
-    return patients.link_facts_from_refined(spark, f"{lake_dir}/refined")
+    return patients.link_facts_from_refined(spark, f"{lake_dir}/refined",
+                                            lake.refined_schemas(t))
 
 
 def orphan_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,11 +357,11 @@ def lab_results_for_test(spark: SparkSession, source_dir: str, test: str = "hba1
     """One test's results read back from the refined lab table (partition
     pruned to that test), with range flags."""
     t = _t(spark, source_dir)
+    fact = lake.refined_fact(t, "lab_results")
     if lake_dir is None:
         lake_dir = new_work_path(spark, "lake")
-        sinks.write_table(lake.refined_fact(t, "lab_results"), f"{lake_dir}/refined/lab_results",
-                          partition_by="test_name")
-    refined = spark.read.parquet(f"{lake_dir}/refined/lab_results")
+        sinks.write_table(fact, f"{lake_dir}/refined/lab_results", partition_by="test_name")
+    refined = sinks.read_table(spark, f"{lake_dir}/refined/lab_results", fact.schema)
     return analytics.lab_results_for_test(refined, t.lab_ranges, test)
 
 

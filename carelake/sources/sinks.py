@@ -36,6 +36,16 @@ def write_table(df: DataFrame, path: str, partition_by=None,
     w.parquet(path)
 
 
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table written by `write_table`.
+
+    A partitioned table written from no rows holds no data files; with its
+    `schema` given it reads back as an empty table instead of failing.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
 def _stream_sha256(batches):
     import pyarrow.fs as pafs
     for pdf in batches:
@@ -92,15 +102,21 @@ def zone_manifest(spark: SparkSession, zone_dir: str, tables) -> DataFrame:
     zone_dir = zone_dir.rstrip("/")
     counted = []
     for name in tables:
-        df = spark.read.parquet(f"{zone_dir}/{name}")
+        try:
+            df = spark.read.parquet(f"{zone_dir}/{name}")
+        except Exception as e:  # a table written from no rows has no data files
+            if "UNABLE_TO_INFER_SCHEMA" in str(e):
+                continue
+            raise
         schema = F.create_map(*[x for f in df.schema.fields
                                 for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
         counted.append(df.groupBy(F.col("_metadata.file_path").alias("path"))
                        .agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("table"), "path", "rows",
                                schema.alias("schema")))
-    rows = counted[0]
-    for c in counted[1:]:
+    rows = spark.createDataFrame([], "table string, path string, rows bigint, "
+                                     "schema map<string,string>")
+    for c in counted:
         rows = rows.unionByName(c)
     sums = file_checksums(spark, [f"{zone_dir}/{t}" for t in tables], glob="*.parquet")
     out = sums.join(rows.drop("table"), "path", "left")

@@ -13,6 +13,16 @@ from carelake.streaming.sources import parquet_stream, with_batch_arrival
 
 ALERT_COLUMNS = ("lab_result_id",) + ANOMALY_COLUMNS
 DAILY_COLUMNS = ("test_name", "day", "results", "patients", "critical")
+LAB_SCHEMA = ("lab_result_id string, patient_id string, test_name string, test_value double, "
+              "test_unit string, collection_date date, ordering_physician string, "
+              "site_name string")
+ALERT_SCHEMA = ("lab_result_id string, patient_id string, anomaly_type string, detail string, "
+                "severity string")
+DAILY_SCHEMA = ("test_name string, day date, results bigint, patients bigint, critical bigint, "
+                "month date")
+MEDICATION_SCHEMA = ("medication_id string, patient_id string, medication_name string, "
+                     "dosage string, route string, frequency string, start_date date, "
+                     "end_date date, prescribing_physician string, status string")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,7 +77,7 @@ class LabIngest:
         touched = clean.where(F.col("test_name").isNotNull()
                               & F.col("collection_date").isNotNull()) \
             .select(month.alias("month")).distinct()
-        refined = self.spark.read.parquet(self.refined)
+        refined = self.spark.read.schema(LAB_SCHEMA).parquet(self.refined)
         rows = refined.where(F.col("test_name").isNotNull() & F.col("collection_date").isNotNull()) \
             .withColumns({"day": F.col("collection_date"), "month": month}) \
             .join(touched, "month", "left_semi")
@@ -119,7 +129,7 @@ class MedicationIngest:
         new = _not_stored(clean, _read_or_none(self.spark, self.refined), "medication_id")
         new.write.mode("append").parquet(self.refined)
         groups = ["patient_id", "medication_name"]
-        refined = self.spark.read.parquet(self.refined)
+        refined = self.spark.read.schema(MEDICATION_SCHEMA).parquet(self.refined)
         # Groups come from the whole batch so that a replayed batch still
         # refreshes them.
         batch_groups = clean.select(*groups).distinct()
@@ -167,19 +177,22 @@ def _lab_run(spark: SparkSession, source_dir: str) -> str:
 def stream_refined_labs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the lab table into a refined table; return the refined rows."""
     out = _lab_run(spark, source_dir)
-    return spark.read.parquet(f"{out}/refined/lab_results").select(*cleaning.LAB_COLUMNS)
+    return spark.read.schema(LAB_SCHEMA).parquet(f"{out}/refined/lab_results") \
+        .select(*cleaning.LAB_COLUMNS)
 
 
 def stream_critical_lab_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the lab table; return the critical-value alerts delivered."""
     out = _lab_run(spark, source_dir)
-    return spark.read.parquet(f"{out}/alerts/critical_labs").select(*ALERT_COLUMNS)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts/critical_labs") \
+        .select(*ALERT_COLUMNS)
 
 
 def stream_lab_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the lab table; return the maintained per-test daily counts."""
     out = _lab_run(spark, source_dir)
-    return spark.read.parquet(f"{out}/daily/lab_counts").select(*DAILY_COLUMNS)
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{out}/daily/lab_counts") \
+        .select(*DAILY_COLUMNS)
 
 
 def stream_medication_overlap_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
