@@ -114,8 +114,8 @@ class MedicationIngest:
     table; the alerts of every (patient, drug) group that received an order
     are recomputed from the refined table, since a late order can change
     which orders are neighbours.  The full alert set is written as a new
-    version partition (replaced if the batch is replayed); the current set
-    is the highest version.
+    version folder (replaced if the batch is replayed); the current set
+    is the version named by a one-row pointer table.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -145,17 +145,25 @@ class MedicationIngest:
         if previous is not None:
             kept = previous.join(batch_groups, groups, "left_anti")
             fresh = kept.select(*fresh.columns).unionByName(fresh)
-        (fresh.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version")
-         .parquet(self.alerts))
+        # Each batch writes the whole current set as its own version folder
+        # (replaced if the batch is replayed), then moves the pointer to it;
+        # an empty set still writes a schema-only file.
+        fresh.write.mode("overwrite").parquet(f"{self.alerts}/version={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite") \
+            .parquet(f"{self.alerts}_current")
+
+
+MED_ALERT_SCHEMA = ("patient_id string, medication_name string, anomaly_type string, "
+                    "detail string, severity string, version bigint")
 
 
 def current_alerts(spark: SparkSession, path: str) -> DataFrame | None:
-    """The highest version of a versioned alert table."""
-    df = _read_or_none(spark, path)
-    if df is None:
+    """The version of a versioned alert table that its pointer names."""
+    pointer = _read_or_none(spark, f"{path}_current")
+    if pointer is None:
         return None
-    latest = df.select(F.max("version")).scalar()
+    latest = pointer.select(F.max("version")).scalar()
+    df = spark.read.schema(MED_ALERT_SCHEMA).parquet(path)
     return df.where(F.col("version") == latest).drop("version")
 
 
