@@ -32,42 +32,44 @@ def patient_summary(patients: DataFrame) -> DataFrame:
 
     Group ``all`` holds age statistics (2 places); ``sex_<v>`` counts and
     percentages; ``site_<s>`` counts; ``age_<band>`` counts, empty bands
-    included.
+    included.  One grouping-sets aggregate over (sex), (site_id) and () gives
+    every number in a single pass; the few result rows are then reshaped.
     """
     age = F.col("age_years")
     band = age_band(age)
-    overall = patients.agg(
+    agg = patients.groupingSets([["sex"], ["site_id"], []], "sex", "site_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.avg(age).alias("age_mean"),
         F.percentile(age, _quartiles()).alias("_q"),
         F.stddev_samp(age).alias("age_std"),
         F.min(age).alias("age_min"),
         F.max(age).alias("age_max"),
         *[F.count_if(band == lab).alias(f"_b{i}") for i, lab in enumerate(AGE_BAND_LABELS)],
+        F.grouping_id().alias("_gid"),
     )
-    stats = overall.select(
-        F.inline(F.array(
-            *[F.struct(F.lit(m).alias("metric"), round_half_even(e, 2).alias("value"),
-                       F.lit("all").alias("group"))
-              for m, e in (("age_mean", F.col("age_mean")), ("age_median", F.col("_q")[0]),
-                           ("age_std", F.col("age_std")), ("age_min", F.col("age_min")),
-                           ("age_max", F.col("age_max")), ("age_p25", F.col("_q")[1]),
-                           ("age_p75", F.col("_q")[2]))],
-            *[F.struct(F.lit("age_bin_count").alias("metric"),
-                       F.col(f"_b{i}").cast("double").alias("value"),
-                       F.lit(f"age_{lab}").alias("group"))
-              for i, lab in enumerate(AGE_BAND_LABELS)],
-        ))
-    )
-    total = patients.select(F.count(F.lit(1))).scalar()
-    by_sex = patients.groupBy("sex").agg(F.count(F.lit(1)).alias("n"))
-    sex_rows = by_sex.select(F.inline(F.array(
+    everyone = F.max(F.when(F.col("_gid") == 3, F.col("n"))).over(Window.partitionBy())
+    agg = agg.withColumn("_total", everyone)
+    stats = agg.where(F.col("_gid") == 3).select(F.inline(F.array(
+        *[F.struct(F.lit(m).alias("metric"), round_half_even(e, 2).alias("value"),
+                   F.lit("all").alias("group"))
+          for m, e in (("age_mean", F.col("age_mean")), ("age_median", F.col("_q")[0]),
+                       ("age_std", F.col("age_std")), ("age_min", F.col("age_min")),
+                       ("age_max", F.col("age_max")), ("age_p25", F.col("_q")[1]),
+                       ("age_p75", F.col("_q")[2]))],
+        *[F.struct(F.lit("age_bin_count").alias("metric"),
+                   F.col(f"_b{i}").cast("double").alias("value"),
+                   F.lit(f"age_{lab}").alias("group"))
+          for i, lab in enumerate(AGE_BAND_LABELS)],
+    )))
+    sex_group = F.concat(F.lit("sex_"), F.coalesce("sex", F.lit("None")))
+    sex_rows = agg.where(F.col("_gid") == 1).select(F.inline(F.array(
         F.struct(F.lit("patient_count").alias("metric"), F.col("n").cast("double").alias("value"),
-                 F.concat(F.lit("sex_"), F.coalesce("sex", F.lit("None"))).alias("group")),
+                 sex_group.alias("group")),
         F.struct(F.lit("patient_pct").alias("metric"),
-                 round_half_even(F.col("n") * 100.0 / total, 2).alias("value"),
-                 F.concat(F.lit("sex_"), F.coalesce("sex", F.lit("None"))).alias("group")),
+                 round_half_even(F.col("n") * 100.0 / F.col("_total"), 2).alias("value"),
+                 sex_group.alias("group")),
     )))
-    site_rows = patients.groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).select(
+    site_rows = agg.where(F.col("_gid") == 2).select(
         F.lit("patient_count").alias("metric"), F.col("n").cast("double").alias("value"),
         F.concat(F.lit("site_"), F.coalesce("site_id", F.lit("None"))).alias("group"))
     return reduce(DataFrame.unionByName, [stats, sex_rows, site_rows])
