@@ -17,6 +17,7 @@ of the cleaning plans.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,9 +72,13 @@ class RefinedTables:
     lake_dir: str
     source_dir: str
 
+    @cached_property
+    def _schemas(self) -> dict:
+        return refined_schemas(SourceTables(self.spark, self.source_dir))
+
     def _read(self, name: str) -> DataFrame:
-        schema = refined_schemas(SourceTables(self.spark, self.source_dir))[name]
-        return sinks.read_table(self.spark, f"{self.lake_dir.rstrip('/')}/refined/{name}", schema)
+        return sinks.read_table(self.spark, f"{self.lake_dir.rstrip('/')}/refined/{name}",
+                                self._schemas[name])
 
     @property
     def patients(self) -> DataFrame:
