@@ -76,3 +76,40 @@ def test_format_decimal(spark):
 def test_round_half_even(spark):
     got = _one(spark, [0.125, 0.375, 2.5, -0.04], lambda c: round_half_even(c, 2), "double")
     assert got == [0.12, 0.38, 2.5, -0.04]
+
+
+def _expected_date(s):
+    """First layout that fits the whole text as a real date with a four-digit year."""
+    import re
+    layouts = ((r"(\d{4})-(\d{1,2})-(\d{1,2})", (0, 1, 2)),
+               (r"(\d{1,2})/(\d{1,2})/(\d{4})", (2, 0, 1)),
+               (r"(\d{1,2})-(\d{1,2})-(\d{4})", (2, 1, 0)),
+               (r"(\d{1,2})/(\d{1,2})/(\d{4})", (2, 1, 0)))
+    for rx, (yi, mi, di) in layouts:
+        m = re.fullmatch(rx, s, flags=re.ASCII)
+        if m:
+            g = [int(x) for x in m.groups()]
+            try:
+                return dt.date(g[yi], g[mi], g[di])
+            except ValueError:
+                continue
+    return None
+
+
+def test_parse_date_against_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    values = []
+    for _ in range(3000):
+        y = rnd.choice([rnd.randint(1000, 2999), rnd.randint(0, 99)])
+        a, b = rnd.randint(0, 35), rnd.randint(0, 35)
+        pad = rnd.choice(["", "0"])
+        sep = rnd.choice(["-", "/"])
+        if rnd.random() < 0.5:
+            values.append(f"{y}{sep}{pad}{a}{sep}{b}")
+        else:
+            values.append(f"{pad}{a}{sep}{b}{sep}{y}")
+    got = _one(spark, values, parse_date)
+    want = [_expected_date(v) for v in values]
+    bad = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
+    assert not bad, bad[:5]
