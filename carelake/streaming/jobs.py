@@ -35,10 +35,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _not_stored(new: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """Rows of `new` whose key (null as one key) is not in `stored`."""
+    """Rows of `new` whose key (null as one key) is not in `stored`.
+
+    Stored ids are first limited to the batch's id range (plus null); the
+    range filter reaches the Parquet reader, whose row-group statistics skip
+    the stored data that cannot match, which is most of it when ids grow
+    with arrival.
+    """
     if stored is None:
         return new
-    ids = stored.select(F.col(key).alias("_k"))
+    lo, hi = new.agg(F.min(key), F.max(key)).first()
+    k = F.col(key)
+    in_range = k.isNull() if lo is None else (k.isNull() | k.between(lo, hi))
+    ids = stored.where(in_range).select(k.alias("_k"))
     return new.join(ids, new[key].eqNullSafe(ids["_k"]), "left_anti")
 
 
