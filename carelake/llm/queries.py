@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, fingerprints, line_dedup, mixing, ordering, quality_rules, sharding
+from carelake.llm import (
+    bpe,
+    compression_classifier,
+    fingerprints,
+    language_id,
+    line_dedup,
+    mixing,
+    ordering,
+    quality_rules,
+    sharding,
+)
 from carelake.llm.columns import text_or_empty, word_count
 
 
@@ -76,3 +86,26 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, set aside to measure what was learnt from the rest."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def language_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from documents that are not held out."""
+    docs = _documents(spark, source_dir)
+    profiles = language_id.learn_profiles(docs.where(~_held_out()))
+    return language_id.identify_language(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from labels that are not held out."""
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~_held_out()).select("doc_id", "quality")
+    classifier = compression_classifier.learn_classifier(docs.join(labels, "doc_id"), label_col="quality")
+    return compression_classifier.score_quality(docs, classifier).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
