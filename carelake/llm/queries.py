@@ -14,6 +14,7 @@ from carelake.llm import (
     language_id,
     line_dedup,
     mixing,
+    near_duplicates,
     ordering,
     quality_rules,
     sharding,
@@ -109,3 +110,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return compression_classifier.score_quality(docs, classifier).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 85 percent or more."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, source_dir), words=4, percent=85).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"))
