@@ -19,14 +19,10 @@ from pyspark.sql import functions as F
 
 from carelake.llm.columns import col, text_or_empty
 from carelake.llm.mixing import stored
-from carelake.llm.words import WordHashes, run_hashes, slices
+from carelake.llm.words import WordHashes, counter_of, run_counts, run_hashes, slices
 from carelake.operators.components import linked_components
 from carelake.operators.lookup import bounded_broadcast
 
-# The order of shingles comes from this many counters, into which all shingles of
-# the corpus are counted.  It affects speed, not results.
-COUNTER_BITS = 20
-_COUNTER_BLOCK = 1 << 12
 _MEMBERS_PER_BLOCK = 512
 _SENT_KEYS = 250_000
 
@@ -47,40 +43,9 @@ def shingle_sets(texts: list[str], words: int, known: WordHashes) -> Iterator[np
                 yield run_hashes(hashes[a:b], b - a) if b > a else runs[:0]
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-
-
-def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur in all texts, in counters of a fixed number."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            data = [text.encode().lower() for text in batch["text"]]
-            for start, stop in slices(data):
-                hashes, _ = known.of(data[start:stop])
-                # The few shingles that cross texts do not matter for an order.
-                total += np.bincount(_counter(run_hashes(hashes, words)), minlength=len(total))
-        blocks = total.reshape(-1, _COUNTER_BLOCK)
-        yield pd.DataFrame({"block": range(len(blocks)), "counts": [b.tobytes() for b in blocks]})
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch["block"], batch["counts"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-        yield pd.DataFrame({"block": list(sums), "counts": [s.tobytes() for s in sums.values()]})
-
-    schema = "block int, counts binary"
-    total = np.zeros((1 << COUNTER_BITS) // _COUNTER_BLOCK * _COUNTER_BLOCK, np.int64).reshape(-1, _COUNTER_BLOCK)
-    for r in texts.select("text").mapInPandas(count, schema).repartition("block").mapInPandas(add_up, schema).collect():
-        total[r["block"]] = np.frombuffer(r["counts"], np.int64)
-    return total.ravel()
-
-
 def _with_prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Adds set size and hash, the group, and the first shingles of a task's new groups."""
-    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, words))
+    counts = texts.sparkSession.sparkContext.broadcast(run_counts(texts, words, fold_case=True))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, seen = WordHashes(), set()
@@ -91,7 +56,7 @@ def _with_prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 if not n:
                     rows.append((0, None, None, None))
                     continue
-                order = np.lexsort((shingles, counts.value[_counter(shingles)]))
+                order = np.lexsort((shingles, counts.value[counter_of(shingles)]))
                 first = np.sort(shingles[order[:n - (percent * n + 99) // 100 + 1]])
                 group = int.from_bytes(blake2b(first.tobytes() + n.to_bytes(8, "little"), digest_size=8).digest(), "little", signed=True)
                 rows.append((n, blake2b(shingles.tobytes(), digest_size=16).digest(), group,

@@ -17,6 +17,7 @@ from carelake.llm import (
     near_duplicates,
     ordering,
     quality_rules,
+    repeated_passages,
     sharding,
 )
 from carelake.llm.columns import text_or_empty, word_count
@@ -116,3 +117,10 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85 percent or more."""
     return near_duplicates.near_duplicate_groups(_documents(spark, source_dir), words=4, percent=85).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the words of 20-word windows that occurred before."""
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    return repeated_passages.drop_repeated_passages(docs, counts_col="words").select(
+        "doc_id", "words.n_words", "words.n_removed", F.sha2("text", 256).alias("kept_sha256"))
