@@ -34,9 +34,9 @@ def shingle_sets(texts: list[str], words: int, known: WordHashes) -> Iterator[np
     """
     data = [text.encode().lower() for text in texts]  # bytes.lower touches A-Z only
     for start, stop in slices(data):
-        hashes, ends = known.of(data[start:stop])
+        hashes, begins = known.of(data[start:stop])
         runs = run_hashes(hashes, words)
-        for a, b in zip(ends[:-1], ends[1:], strict=True):
+        for a, b in zip(begins[:-1].tolist(), (begins[1:] - 1).tolist(), strict=True):
             if b - a >= words:
                 yield np.unique(runs[a:b - words + 1])
             else:
@@ -78,32 +78,37 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _links(clusters: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(clusters: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the sets of each cluster; enough of them to connect all that are similar.
 
-    Members are first compared with their cluster's centre.  Only members that are
-    not linked to it must meet the others, in blocks of bounded size, so a large
-    group of copies that resemble one centre costs one comparison each.
+    Members are first compared with their cluster's centre, its smallest set key.
+    Only members that are not linked to it must meet the others, in blocks of
+    bounded size, so a large group of copies that resemble one centre costs one
+    comparison each.
     """
-    centres = clusters.where("is_centre").groupBy("cluster").agg(F.min(F.struct("set_key", "text")).alias("c")).select(
-        "cluster", F.col("c.set_key").alias("centre_key"), F.col("c.text").alias("centre_text"))
+    # A set can only be similar to others if it is to one of its neighbours in size.
+    by_size = Window.partitionBy("cluster").orderBy("n_shingles", "set_key")
+    close = ((100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles"))
+             | (100 * F.col("n_shingles") >= percent * F.lead("n_shingles").over(by_size)))
+    clusters = clusters.withColumn("close", close).where("close").select("cluster", "set_key", "text_key")
 
     def meet_centre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, last, centre = WordHashes(), None, None
+        """Rows come sorted by cluster and set key, so each cluster starts with its centre."""
+        known, cluster, centre = WordHashes(), None, None
         for batch in batches:
-            linked = []
-            for key, text, shingles in zip(batch["centre_key"], batch["centre_text"],
-                                           shingle_sets(list(batch["text"]), words, known), strict=True):
-                if key != last:
-                    last, centre = key, next(shingle_sets([text], words, known))
-                linked.append(_similar(shingles, centre, percent))
-            yield batch[["cluster", "set_key", "text", "centre_key"]].assign(linked=linked)
-
-    met = stored(clusters.join(centres, "cluster").mapInPandas(
-        meet_centre, "cluster long, set_key binary, text string, centre_key binary, linked boolean"), "near-duplicates")
+            rows = []
+            for c, key, shingles in zip(batch["cluster"], batch["set_key"], shingle_sets(list(batch["text"]), words, known), strict=True):
+                if c != cluster:
+                    cluster, centre = c, (key, shingles)
+                rows.append((centre[0], key == centre[0] or _similar(shingles, centre[1], percent)))
+            yield pd.concat([batch[["cluster", "set_key", "text_key"]].reset_index(drop=True),
+                             pd.DataFrame(rows, columns=["centre_key", "linked"])], axis=1)
+
+    met = stored(clusters.join(texts, "text_key").repartition("cluster").sortWithinPartitions("cluster", "set_key").mapInPandas(
+        meet_centre, "cluster long, set_key binary, text_key binary, centre_key binary, linked boolean"), "near-duplicates")
     sizes = met.groupBy("cluster").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("open"))
     n_blocks = F.ceil(F.col("n") / _MEMBERS_PER_BLOCK).cast("int")
-    spread = (met.join(sizes.where("open > 0 and n > 2"), "cluster").withColumn("blocks", n_blocks)
+    spread = (met.join(sizes.where("open > 0 and n > 2"), "cluster").join(texts, "text_key").withColumn("blocks", n_blocks)
               .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     rows = (spread.select("cluster", F.col("block").alias("i"), F.explode(others).alias("j"), F.lit(True).alias("asks"), "set_key", "text", "linked")
@@ -153,19 +158,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(col(id_col).alias("id"), text_or_empty(text_col).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
     rows = stored(_with_prefixes(texts, words, percent), "shingles")
-    members = rows.where("set_key is not null").groupBy("group", "set_key").agg(F.min("text_key").alias("text_key"))
+    members = rows.where("set_key is not null").groupBy("group", "set_key", "n_shingles").agg(F.min("text_key").alias("text_key"))
 
     # Groups that share a first shingle, each with the smallest group there.
     shared = Window.partitionBy("shingle")
     near = (rows.where("first is not null").select("group", F.explode("first").alias("shingle"))
             .withColumn("centre", F.min("group").over(shared)).where("group != centre").select("group", "centre").distinct())
     gathered = near.unionAll(near.select(F.col("centre").alias("group"), "centre"))
-    mixed_groups = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("centre"))
-    expanded = stored(gathered.unionAll(mixed_groups).distinct().join(members, "group").select(
-        F.col("centre").alias("cluster"), "set_key", "text_key", (F.col("group") == F.col("centre")).alias("is_centre")), "clusters")
-    wanted = bounded_broadcast(expanded.select("text_key").distinct(), _SENT_KEYS)
-    found = texts.join(wanted, "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"])
-    links = _links(expanded.join(found, "text_key").drop("text_key"), words, percent)
+    several = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("centre"))
+    clusters = stored(gathered.unionAll(several).distinct().join(members, "group").select(
+        F.col("centre").alias("cluster"), "set_key", "n_shingles", "text_key"), "clusters")
+    wanted = bounded_broadcast(clusters.select("text_key").distinct(), _SENT_KEYS)
+    found = stored(texts.join(wanted, "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"]), "texts")
+    links = _links(clusters, found, words, percent)
 
     labels = linked_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("label"))
     labelled = rows.select("id", "n_shingles", "set_key").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))

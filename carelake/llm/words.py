@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -16,24 +15,35 @@ _COUNTER_BLOCK = 1 << 12
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
-_KNOWN_WORDS = 400_000
+_DIVIDER = b"\xff"  # no text in UTF-8 holds this byte
 _SLICE_BYTES = 1 << 23
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, worked out once per word and task."""
+class WordHashes:
+    """64-bit hashes of all words of some texts at once.
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
+    A word's hash is a polynomial in its bytes, taken from sums over the whole
+    text, so no word is ever cut out.
+    """
+
+    def __init__(self) -> None:
+        self._values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+        self._powers = self._inverses = np.ones(1, np.uint64)
+        self._blank = np.zeros(256, bool)
+        self._blank[list(b" \t\n\x0b\x0c\r")] = True
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All words' hashes in a row, and where each text's words begin and end."""
-        if len(self) > _KNOWN_WORDS:
-            self.clear()
-        words = [text.split() for text in texts]  # bytes split at ASCII white space
-        ends = np.cumsum([0, *map(len, words)])
-        return np.fromiter((h for ws in words for h in map(self.__getitem__, ws)), np.uint64, ends[-1]), ends
+        """The words' hashes in a row, and where each text's words begin; one place divides texts."""
+        data = np.frombuffer((b" " + _DIVIDER + b" ").join([b"", *texts, b""]), np.uint8)
+        if len(data) > len(self._powers):
+            n = max(len(data), _SLICE_BYTES + (_SLICE_BYTES >> 3))
+            self._powers = np.cumprod(np.full(n, _FACTOR))
+            self._inverses = np.cumprod(np.full(n, np.uint64(pow(int(_FACTOR), -1, 1 << 64))))
+        edges = np.flatnonzero(np.diff(self._blank[data], prepend=True, append=True))
+        begins, ends = edges[::2], edges[1::2]
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(self._values[data] * self._powers[:len(data)])])
+        hashes = mixed((sums[ends] - sums[begins]) * self._inverses[begins])
+        return hashes, np.flatnonzero(data[begins] == _DIVIDER[0]) + 1
 
 
 def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
