@@ -86,12 +86,6 @@ def _links(clusters: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     bounded size, so a large group of copies that resemble one centre costs one
     comparison each.
     """
-    # A set can only be similar to others if it is to one of its neighbours in size.
-    by_size = Window.partitionBy("cluster").orderBy("n_shingles", "set_key")
-    close = ((100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles"))
-             | (100 * F.col("n_shingles") >= percent * F.lead("n_shingles").over(by_size)))
-    clusters = clusters.withColumn("close", close).where("close").select("cluster", "set_key", "text_key")
-
     def meet_centre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by cluster and set key, so each cluster starts with its centre."""
         known, cluster, centre = WordHashes(), None, None
@@ -166,8 +160,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("centre", F.min("group").over(shared)).where("group != centre").select("group", "centre").distinct())
     gathered = near.unionAll(near.select(F.col("centre").alias("group"), "centre"))
     several = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("centre"))
-    clusters = stored(gathered.unionAll(several).distinct().join(members, "group").select(
-        F.col("centre").alias("cluster"), "set_key", "n_shingles", "text_key"), "clusters")
+    clusters = gathered.unionAll(several).distinct().join(members, "group").withColumnRenamed("centre", "cluster")
+    # A set can only be similar to others if it is to one of its neighbours in size.
+    by_size = Window.partitionBy("cluster").orderBy("n_shingles", "set_key")
+    close = ((100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles"))
+             | (100 * F.col("n_shingles") >= percent * F.lead("n_shingles").over(by_size)))
+    clusters = stored(clusters.withColumn("close", close).where("close").select("cluster", "set_key", "text_key"), "clusters")
     wanted = bounded_broadcast(clusters.select("text_key").distinct(), _SENT_KEYS)
     found = stored(texts.join(wanted, "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"]), "texts")
     links = _links(clusters, found, words, percent)

@@ -40,8 +40,8 @@ def _document_minimisers(texts: list[bytes], known: WordHashes, counts: np.ndarr
     for start, stop in slices(texts):
         hashes, begins = known.of(texts[start:stop])
         runs = run_hashes(hashes, short)
-        rare = np.minimum(counts[counter_of(runs)], (1 << 20) - 1).astype(np.uint64)
-        runs = ((rare << np.uint64(43)) | (runs & np.uint64((1 << 43) - 1))).view(np.int64)
+        rare = counts[counter_of(runs)].astype(np.uint64)
+        runs = ((rare << np.uint64(47)) | (runs & np.uint64((1 << 47) - 1))).view(np.int64)
         for a, b in zip(begins[:-1].tolist(), (begins[1:] - 1).tolist(), strict=True):
             own = runs[a:max(a, b - short + 1)]
             yield own, _minimisers(own, window - short + 1) if b - a >= window else own[:0]

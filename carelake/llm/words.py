@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 # Runs of words are ordered by how often they occur, which these counters tell
 # roughly.  Their number affects speed, not results.
-COUNTER_BITS = 20
-_COUNTER_BLOCK = 1 << 12
+COUNTER_BITS = 24
+_COUNTER_BLOCK = 1 << 16
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 _DIVIDER = b"\xff"  # no text in UTF-8 holds this byte
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 21
 
 
 class WordHashes:
@@ -79,25 +79,25 @@ def counter_of(runs: np.ndarray) -> np.ndarray:
 def run_counts(texts: DataFrame, length: int, fold_case: bool) -> np.ndarray:
     """How often runs of `length` words occur in the column `text`, in a fixed number of counters."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        known, total = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int32)
         for batch in batches:
             data = [text.encode().lower() if fold_case else text.encode() for text in batch["text"]]
             for start, stop in slices(data):
                 hashes, _ = known.of(data[start:stop])
                 # The few runs that cross texts do not matter for an order.
-                total += np.bincount(counter_of(run_hashes(hashes, length)), minlength=len(total))
-        blocks = total.reshape(-1, _COUNTER_BLOCK)
+                np.add.at(total, counter_of(run_hashes(hashes, length)), 1)
+        blocks = np.minimum(total, 255).astype(np.uint8).reshape(-1, _COUNTER_BLOCK)
         yield pd.DataFrame({"block": range(len(blocks)), "counts": [b.tobytes() for b in blocks]})
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"], batch["counts"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-        yield pd.DataFrame({"block": list(sums), "counts": [s.tobytes() for s in sums.values()]})
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        yield pd.DataFrame({"block": list(sums), "counts": [np.minimum(s, 65535).astype(np.uint16).tobytes() for s in sums.values()]})
 
     schema = "block int, counts binary"
-    total = np.zeros((1 << COUNTER_BITS) // _COUNTER_BLOCK * _COUNTER_BLOCK, np.int64).reshape(-1, _COUNTER_BLOCK)
+    total = np.zeros(1 << COUNTER_BITS, np.uint16).reshape(-1, _COUNTER_BLOCK)
     for r in texts.select("text").mapInPandas(count, schema).repartition("block").mapInPandas(add_up, schema).collect():
-        total[r["block"]] = np.frombuffer(r["counts"], np.int64)
+        total[r["block"]] = np.frombuffer(r["counts"], np.uint16)
     return total.ravel()
