@@ -87,6 +87,29 @@ def _prefix_chapter_by_join(df: DataFrame, code_col: str, chapters: DataFrame,
     ).drop("_p", "_name")
 
 
+def _letter_chapter_by_join(df: DataFrame, code_col: str, chapters: DataFrame, out: str) -> DataFrame:
+    """Same rule as `letter_chapter_expr` for range tables too large to inline.
+
+    Only the code's first four characters matter, so their distinct values are
+    joined to the ranges on the first letter.
+    """
+    code, bound = F.col(code_col), r"^([A-Za-z])([0-9]+)-([A-Za-z])([0-9]+)$"
+    heads = df.select(code.substr(F.lit(1), F.lit(4)).alias("_p")).where("_p != ''").distinct()
+    digits = F.regexp_replace("_p", "[^0-9]", "")
+    heads = heads.select("_p", F.upper(F.substring("_p", 1, 1)).alias("_letter"),
+                         F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("decimal(38,0)")).alias("_num"))
+    parts = {n: F.regexp_extract("code_range", bound, i + 1) for i, n in enumerate(("_lo", "_from", "_hi", "_to"))}
+    ranges = (chapters.where(F.col("code_range").rlike(bound)).select("chapter_name", "ordinal", *[c.alias(n) for n, c in parts.items()])
+              .where("_lo <= _hi").withColumn("_c", F.explode(F.sequence(F.ascii("_lo"), F.ascii("_hi")))))
+    within = F.col("_num").between(F.col("_from").cast("decimal(38,0)"), F.col("_to").cast("decimal(38,0)"))
+    best = (heads.join(ranges, F.ascii("_letter") == F.col("_c")).where((F.col("_lo") != F.col("_hi")) | within)
+            .groupBy("_p").agg(F.min_by("chapter_name", "ordinal").alias("_name")))
+    joined = df.join(best, code.substr(F.lit(1), F.lit(4)) == F.col("_p"), "left")
+    return joined.withColumn(
+        out, F.when(_blank(code), F.lit(UNKNOWN)).otherwise(F.coalesce("_name", F.lit(OTHER)))
+    ).drop("_p", "_name")
+
+
 def with_chapter(df: DataFrame, code_col: str, chapters: DataFrame, mode: str = "prefix",
                  out: str = "chapter", limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
     """Add the chapter of `code_col`.
@@ -101,7 +124,7 @@ def with_chapter(df: DataFrame, code_col: str, chapters: DataFrame, mode: str =
     code = F.col(code_col)
     if mode == "letter":
         if rows is None:
-            raise ValueError(f"letter mode takes at most {limit} chapter ranges")
+            return _letter_chapter_by_join(df, code_col, chapters, out)
         return df.withColumn(out, letter_chapter_expr(code, rows))
     if mode != "prefix":
         raise ValueError(f"unknown chapter mode {mode!r}")

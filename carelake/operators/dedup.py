@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.sources.tables import ARRIVAL
@@ -12,11 +12,9 @@ def keep_first(df: DataFrame, key: str, order: str = ARRIVAL) -> DataFrame:
     """Keep, per value of `key` (null counting as one value), the row with the
     smallest `order` and drop the rest.
 
-    The first arrival of each key is found with a hash aggregate, which
-    combines rows map-side, so a key repeated on a large share of the rows
-    does not end up in one task.  The kept rows are then selected by a
-    semi join on the unique arrival position, which spreads evenly whatever
-    the key distribution.
+    One scan and one shuffle: Spark trims each key to its first row before the
+    shuffle, so a key repeated on a large share of the rows stays small.
     """
-    firsts = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return df.join(firsts, on=order, how="left_semi")
+    place = "_place"
+    first = Window.partitionBy(key).orderBy(order)
+    return df.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1).drop(place)

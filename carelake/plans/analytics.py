@@ -4,6 +4,7 @@ variants, the high-risk cohort and note classification."""
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, log2
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,11 @@ def patient_summary(patients: DataFrame) -> DataFrame:
     )
     everyone = F.max(F.when(F.col("_gid") == 3, F.col("n"))).over(Window.partitionBy())
     agg = agg.withColumn("_total", everyone)
-    stats = agg.where(F.col("_gid") == 3).select(F.inline(F.array(
+    # A global aggregate has a row for an empty table too.
+    overall = agg.where(F.col("_gid") == 3).agg(
+        *[F.max(c).alias(c) for c in ("age_mean", "_q", "age_std", "age_min", "age_max")],
+        *[F.coalesce(F.max(f"_b{i}"), F.lit(0)).alias(f"_b{i}") for i in range(len(AGE_BAND_LABELS))])
+    stats = overall.select(F.inline(F.array(
         *[F.struct(F.lit(m).alias("metric"), round_half_even(e, 2).alias("value"),
                    F.lit("all").alias("group"))
           for m, e in (("age_mean", F.col("age_mean")), ("age_median", F.col("_q")[0]),
@@ -108,7 +113,8 @@ def lab_trends(labs: DataFrame, tests=TREND_TESTS) -> DataFrame:
     patient's history by day, so a patient holding a large share of all
     results is not processed by one task.  With x = 0..n-1 the slope is
     6 * T / (n (n^2 - 1)), T = 2 * sum(x * y) - (n - 1) * sum(y); T is summed
-    in decimal so that a flat series has slope exactly 0 (improving).
+    in decimals of 14 places so that a flat series has slope exactly 0
+    (improving).  Series with values too large for that use floating point.
     """
     base = labs.where(F.col("test_name").isin(*tests) & F.col("patient_id").isNotNull()
                       & F.col("test_value").isNotNull() & F.col("collection_date").isNotNull()
@@ -116,24 +122,26 @@ def lab_trends(labs: DataFrame, tests=TREND_TESTS) -> DataFrame:
                                "collection_date")
     ranked = group_rank(base, ["patient_id", "test_name"], "collection_date",
                         [F.col("lab_result_id").asc_nulls_last()], out="visit")
-    y = F.col("test_value").cast("decimal(30,10)")
+    y = F.col("test_value").try_cast("decimal(28,14)")
     agg = ranked.groupBy("patient_id", "test_name").agg(
         F.count(F.lit(1)).alias("n_visits"),
-        F.sum(y * F.col("visit").cast("decimal(20,0)")).alias("_sxy"),
-        F.sum(y).alias("_sy"),
+        F.try_sum(y * (F.col("visit") * 2).cast("decimal(9,0)")).alias("_sxy"),
+        F.try_sum(y).alias("_sy"),
+        F.count(y).alias("_exact"),
+        F.regr_slope("test_value", "visit").alias("_slope"),
         F.min_by("test_value", "visit").alias("_first"),
         F.max_by("test_value", "visit").alias("_last"),
     ).where(F.col("n_visits") >= 2)
     n = F.col("n_visits")
-    t = F.col("_sxy") * 2 - F.col("_sy") * (n - 1).cast("decimal(20,0)")
+    t = F.try_subtract(F.col("_sxy"), F.try_multiply(F.col("_sy").try_cast("decimal(28,14)"), (n - 1).cast("decimal(9,0)")))
     nd = n.cast("double")
-    slope = t.cast("double") * 6.0 / (nd * (nd * nd - 1.0))
+    slope = F.coalesce(F.when(F.col("_exact") == n, t.cast("double") * 6.0 / (nd * (nd * nd - 1.0))), F.col("_slope"))
     return agg.select(
         "patient_id", "test_name", "n_visits",
         round_half_even(F.col("_first"), 4).alias("first_value"),
         round_half_even(F.col("_last"), 4).alias("last_value"),
         round_half_even(slope, 6).alias("slope"),
-        F.when(t > 0, F.lit("worsening")).otherwise(F.lit("improving")).alias("trend"),
+        F.when(slope > 0, F.lit("worsening")).otherwise(F.lit("improving")).alias("trend"),
     )
 
 
@@ -306,14 +314,14 @@ def chapter_patients_approx(diagnoses: DataFrame, chapters: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Rows and approximate distinct patients per chapter, every chapter.
 
-    Distinct counts use HyperLogLog++ (relative standard deviation `rsd`),
-    which is exact for small counts.
+    Distinct counts come from theta sketches with a relative standard deviation
+    of `rsd` at most, which are exact until a sketch is full (1 / rsd^2 values).
     """
     dx = with_chapter(diagnoses.where(F.col("patient_id").isNotNull()),
                       "icd10_code", chapters)
     return dx.groupBy("chapter").agg(
         F.count(F.lit(1)).alias("diagnoses"),
-        F.approx_count_distinct("patient_id", rsd).alias("patients"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", ceil(log2(1 / rsd ** 2)))).alias("patients"))
 
 
 def chapter_cooccurrence(diagnoses: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -437,12 +445,9 @@ def classified_notes(notes: DataFrame) -> DataFrame:
 
 def classifier_accuracy(classified: DataFrame) -> DataFrame:
     """Notes, correct predictions and accuracy per expected label and overall."""
-    agg = classified.rollup("expected_category").agg(
-        F.count(F.lit(1)).alias("notes"),
-        F.count_if("classification_correct").alias("correct"),
-        F.grouping("expected_category").alias("_all"))
-    return agg.select(
-        F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("expected_category"))
-        .alias("expected_category"),
-        "notes", "correct",
+    counts = (F.count(F.lit(1)).alias("notes"), F.count_if("classification_correct").alias("correct"))
+    per_label = classified.groupBy("expected_category").agg(*counts)
+    overall = classified.agg(*counts).select(F.lit("ALL").alias("expected_category"), "notes", "correct")
+    return per_label.unionAll(overall).select(
+        "expected_category", "notes", "correct",
         F.when(F.col("notes") > 0, F.col("correct") / F.col("notes")).alias("accuracy"))

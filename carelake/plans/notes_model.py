@@ -53,7 +53,7 @@ def note_category_model(notes: DataFrame) -> DataFrame:
     """note_id, predicted_category and held_out for every note."""
     model = train_note_model(notes)
     scored = notes.select("note_id", "note_category", _text().alias("text"),
-                          held_out().alias("held_out"))
+                          (held_out() & F.col("expected_category").isNotNull()).alias("held_out"))
     return scored.join(model, "text", "left").select(
         "note_id",
         F.coalesce(F.col("label"), classify_keywords(F.col("note_category")))

@@ -95,15 +95,20 @@ def _string_schema(columns) -> T.StructType:
 def scan_csv(spark: SparkSession, path: str, columns, multiline: bool = True) -> DataFrame:
     """Headered CSV with every column read as text, nothing inferred.
 
+    Columns are found by their name in the header, in any order; one that a file
+    lacks is null and others are left out.
+
     Quotes are escaped by doubling; quoted fields may span lines (set
     `multiline=False` for files known to have none, which keeps them
     splittable).  Empty fields become null; other missing-value tokens stay
     text for the cleaning rules to decide.
     """
-    df = (spark.read.schema(_string_schema(columns))
-          .option("header", True).option("escape", '"').option("multiLine", multiline)
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
           .option("mode", "FAILFAST").csv(path))
-    return _with_text_arrival(df)
+    there = set(df.columns)
+    return _with_text_arrival(df).select(
+        *[F.col(f"`{c}`") if c in there else F.lit(None).cast("string").alias(c) for c in columns],
+        ARRIVAL, SOURCE_FILE)
 
 
 def scan_json_records(spark: SparkSession, path: str, columns,

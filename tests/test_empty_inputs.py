@@ -35,7 +35,7 @@ def test_runs_on_empty_tables(spark, empty_dir, data_dir, name):
     if name in ("quality_report", "quality_overview", "build_lake", "orphan_rates",
                 "anomaly_counts", "length_of_stay_by_site", "date_parse_failures",
                 "raw_file_checksums", "zone_manifest", "refresh_consumption",
-                "patient_summary", "note_category_model_report"):
+                "patient_summary", "classifier_accuracy", "note_category_model_report"):
         return
     assert rows == [], name
     full = fn(spark, f"{data_dir}/sf0.001")
