@@ -35,17 +35,24 @@ REFINED_FACTS = {
     "clinical_notes": ("notes", cleaning.NOTE_COLUMNS),
     "variants": ("variants", cleaning.VARIANT_COLUMNS),
 }
+PARTITIONS = {"lab_results": "test_name"}
 REFINED_TABLES = ("patients",) + tuple(REFINED_FACTS)
+LAB_SCHEMA = ("lab_result_id string, patient_id string, test_name string, test_value double, "
+              "test_unit string, collection_date date, ordering_physician string, "
+              "site_name string")
 CONSUMPTION_TABLES = ("patient_summary", "lab_statistics", "diagnosis_frequency",
                       "variant_hotspots", "high_risk_patients", "anomaly_flags",
                       "classified_notes")
 
 
-def refined_fact(t: SourceTables, table: str) -> DataFrame:
-    """A cleaned fact table with ``orphan_record`` and ``_source_file``."""
+def refined_fact(t: SourceTables, table: str, patients: DataFrame | None = None) -> DataFrame:
+    """A cleaned fact table with ``orphan_record`` and ``_source_file``.
+
+    `patients` may name stored patients, which saves cleaning them again.
+    """
     attr, columns = REFINED_FACTS[table]
     df = getattr(t, attr).select(*columns, SOURCE_FILE)
-    return flag_orphans(df, t.patients).select(*columns, "orphan_record", SOURCE_FILE)
+    return flag_orphans(df, t.patients if patients is None else patients).select(*columns, "orphan_record", SOURCE_FILE)
 
 
 def refined_schemas(t: SourceTables) -> dict:
@@ -59,9 +66,10 @@ def write_refined(t: SourceTables, lake_dir: str) -> None:
     """Write the unified patients and the five orphan-flagged fact tables."""
     base = f"{lake_dir.rstrip('/')}/refined"
     sinks.write_table(t.patients, f"{base}/patients")
+    patients = sinks.read_table(t.spark, f"{base}/patients", t.patients.schema)
     for table in REFINED_FACTS:
-        part = "test_name" if table == "lab_results" else None
-        sinks.write_table(refined_fact(t, table), f"{base}/{table}", partition_by=part)
+        sinks.write_table(refined_fact(t, table, patients), f"{base}/{table}",
+                          partition_by=PARTITIONS.get(table))
 
 
 @dataclass
@@ -78,7 +86,7 @@ class RefinedTables:
 
     def _read(self, name: str) -> DataFrame:
         return sinks.read_table(self.spark, f"{self.lake_dir.rstrip('/')}/refined/{name}",
-                                self._schemas[name])
+                                self._schemas[name], PARTITIONS.get(name))
 
     @property
     def patients(self) -> DataFrame:
@@ -148,13 +156,13 @@ def refresh_consumption(spark: SparkSession, lake_dir: str, source_dir: str) ->
 def build_lake(spark: SparkSession, source_dir: str, lake_dir: str, as_of=None) -> DataFrame:
     """Run the whole batch job and return the quality report as written.
 
-    The quality counters are observed while the refined tables are written,
-    so the report needs no second pass over the cleaned data.
+    The quality counters are plain aggregates over the cleaned tables, so they
+    stay exact when tasks run again after a lost executor.
     """
     lake_dir = lake_dir.rstrip("/")
-    t = quality.ObservedTables(spark, source_dir, as_of)
+    t = SourceTables(spark, source_dir, as_of)
     write_refined(t, lake_dir)
-    report = t.report()
+    report = quality.quality_report(t)
     refined = sinks.zone_manifest(spark, f"{lake_dir}/refined", REFINED_TABLES)
     sinks.write_json_lines(refined, f"{lake_dir}/refined/_manifest")
     refresh_consumption(spark, lake_dir, source_dir)
@@ -180,7 +188,7 @@ def merge_into_refined(spark: SparkSession, batch_raw: DataFrame, refined_path:
             raise
         fresh = clean
     before = _stored_count(spark, refined_path)
-    fresh.write.mode("append").partitionBy("test_name").parquet(refined_path)
+    sinks.write_table(fresh, refined_path, partition_by="test_name", mode="append")
     return _stored_count(spark, refined_path) - before
 
 
@@ -193,6 +201,11 @@ def _stored_count(spark: SparkSession, path: str) -> int:
         raise
 
 
+def read_refined_labs(spark: SparkSession, refined_path: str) -> DataFrame:
+    """The rows of a refined lab table that batches were merged into."""
+    return sinks.read_table(spark, refined_path, LAB_SCHEMA, "test_name").select(*cleaning.LAB_COLUMNS)
+
+
 def initial_load(batch_raw: DataFrame, refined_path: str) -> None:
     """Create the refined lab table from a first raw batch."""
     clean = cleaning.public(cleaning.clean_labs(batch_raw), cleaning.LAB_COLUMNS)

@@ -1,16 +1,14 @@
 """Data-quality report: rows in, rows out and issue counters per raw source.
 
-Counters are defined once (`counter_specs`) and computed either as plain
-aggregates over the cleaned tables (`quality_report`) or as observed
-metrics riding on the refined writes of the lake job (`ObservedTables`),
-which costs no extra pass over the data.
+Counters are defined in `counter_specs` and computed as plain aggregates over
+the cleaned tables (`quality_report`).
 """
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.plans import cleaning
@@ -95,72 +93,6 @@ def quality_report(t: SourceTables) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-class ObservedTables(SourceTables):
-    """SourceTables whose cleaned frames carry the quality counters as
-    observed metrics, filled in by the first action that runs them."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, as_of=None):
-        super().__init__(spark, source_dir, as_of)
-        self.observations: dict[str, Observation] = {}
-
-    def _observed(self, dataset: str, df: DataFrame) -> DataFrame:
-        spec = counter_specs()[dataset][1]
-        obs = Observation(f"quality_{dataset}")
-        self.observations[dataset] = obs
-        return df.observe(obs, *[e.alias(k) for k, e in spec.items()])
-
-    @cached_property
-    def alpha(self) -> DataFrame:
-        return self._observed("alpha_patients", cleaning.clean_patients_flat(
-            self.raw("alpha_patients")))
-
-    @cached_property
-    def beta(self) -> DataFrame:
-        return self._observed("beta_patients", cleaning.clean_patients_nested(
-            self.raw("beta_patients")))
-
-    @cached_property
-    def labs(self) -> DataFrame:
-        return self._observed("lab_results", cleaning.clean_labs(self.raw("lab_results")))
-
-    @cached_property
-    def diagnoses(self) -> DataFrame:
-        return self._observed("diagnoses", cleaning.clean_diagnoses(self.raw("diagnoses")))
-
-    @cached_property
-    def medications(self) -> DataFrame:
-        return self._observed("medications", cleaning.clean_medications(self.raw("medications")))
-
-    @cached_property
-    def notes(self) -> DataFrame:
-        return self._observed("clinical_notes", cleaning.clean_notes(self.raw("clinical_notes")))
-
-    @cached_property
-    def variants_deduped(self) -> DataFrame:
-        return self._observed("variants", cleaning.deduped_variants(self.raw("variants")))
-
-    @cached_property
-    def variants(self) -> DataFrame:
-        return self.variants_deduped.where(F.col("_reliable"))
-
-    def report(self) -> DataFrame:
-        """The quality report from the observed counters (call after the
-        cleaned frames have been written) and raw row counts."""
-        rows = []
-        for dataset, (attr, spec) in counter_specs().items():
-            try:
-                metrics = self.observations[dataset].get
-            except Exception:
-                # An empty input can be pruned from the plan together with its
-                # observation; count it directly then (it is empty or tiny).
-                plain = SourceTables.__dict__[attr].func(self)
-                metrics = plain.agg(*[e.alias(k) for k, e in spec.items()]).first().asDict()
-            rows_in = self.raw(dataset).count()
-            rows_out, pairs = _issues(dataset, rows_in, lambda k: int(metrics[k]))
-            rows.append((dataset, rows_in, int(rows_out), {k: int(v) for k, v in pairs}))
-        return self.spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
 def quality_overview(report: DataFrame) -> DataFrame:
     """Rows in, rows out, duplicates and nulls per source; absent counters are 0."""
     def counter(k):
@@ -175,5 +107,6 @@ def write_quality_report(report: DataFrame, folder: str) -> DataFrame:
     JSON object per dataset); return the rows read back from the lines."""
     from carelake.sources import sinks
     sinks.write_json_lines(report, f"{folder}/lines")
-    sinks.write_json_document(report, f"{folder}/report.json", key="datasets")
-    return report.sparkSession.read.schema(REPORT_SCHEMA).json(f"{folder}/lines")
+    written = report.sparkSession.read.schema(REPORT_SCHEMA).json(f"{folder}/lines")
+    sinks.write_json_document(written, f"{folder}/report.json", key="datasets")
+    return written

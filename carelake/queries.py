@@ -49,7 +49,7 @@ def clean_labs(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     path = f"{lake_dir}/refined/lab_results"
     labs = cleaning.public(_t(spark, source_dir).labs, cleaning.LAB_COLUMNS)
     sinks.write_table(labs, path, partition_by="test_name")
-    return sinks.read_table(spark, path, labs.schema).select(*cleaning.LAB_COLUMNS)
+    return sinks.read_table(spark, path, labs.schema, "test_name").select(*cleaning.LAB_COLUMNS)
 
 
 def clean_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,7 +361,8 @@ def lab_results_for_test(spark: SparkSession, source_dir: str, test: str = "hba1
     if lake_dir is None:
         lake_dir = new_work_path(spark, "lake")
         sinks.write_table(fact, f"{lake_dir}/refined/lab_results", partition_by="test_name")
-    refined = sinks.read_table(spark, f"{lake_dir}/refined/lab_results", fact.schema)
+    refined = sinks.read_table(spark, f"{lake_dir}/refined/lab_results", fact.schema,
+                               "test_name")
     return analytics.lab_results_for_test(refined, t.lab_ranges, test)
 
 

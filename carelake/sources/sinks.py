@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,32 @@ INLINE_HASH_LIMIT = 256 * 1024 * 1024
 _CHUNK = 8 * 1024 * 1024
 
 
+def _columns(partition_by) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+
+
 def write_table(df: DataFrame, path: str, partition_by=None,
-                max_records_per_file: int | None = None) -> None:
+                max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
     """Replace the Parquet table at `path` (optionally Hive-partitioned).
 
     Overwriting makes a rerun or a restart after a failure leave one copy of
-    every row.  Partitioned writes are rebalanced on the partition columns,
-    which keeps the file count near data size / advisory partition size.
+    every row; mode "append" adds the rows instead.  Partitioned writes are
+    rebalanced on the partition columns, which keeps the file count near data
+    size / advisory partition size.
+
+    A folder cannot be named by a blank text, which would come back as null.
+    A blank partition value is therefore stored as ``~``, and a value of
+    tildes alone gets one more; `read_table` takes it off again.
     """
-    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    cols = _columns(partition_by)
+    df = df.withColumns({c: F.regexp_replace(c, "^~*$", "$0~") for c in cols
+                         if df.schema[c].dataType.typeName() == "string"})
     if cols:
         # Gather each partition value into few tasks so that every task
         # writes few directories; adaptive execution splits a large value
         # into several advisory-sized tasks instead of one.
         df = df.hint("rebalance", *cols)
-    w = df.write.mode("overwrite")
+    w = df.write.mode(mode)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     if cols:
@@ -36,14 +48,17 @@ def write_table(df: DataFrame, path: str, partition_by=None,
     w.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table written by `write_table`.
+def read_table(spark: SparkSession, path: str, schema=None, partition_by=None) -> DataFrame:
+    """Read a table written by `write_table` with the same `partition_by`.
 
     A partitioned table written from no rows holds no data files; with its
-    `schema` given it reads back as an empty table instead of failing.
+    `schema` given it reads back as an empty table instead of failing, and
+    partition values that look like numbers stay text.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.withColumns({c: F.regexp_replace(c, "^~(~*)$", "$1") for c in _columns(partition_by)
+                           if df.schema[c].dataType.typeName() == "string"})
 
 
 def _stream_sha256(batches):
@@ -51,7 +66,8 @@ def _stream_sha256(batches):
     for pdf in batches:
         digests = []
         for p in pdf["path"]:
-            fs, inner = pafs.FileSystem.from_uri(p)
+            # Hadoop's names for S3 stores, s3a and s3n, are s3 elsewhere.
+            fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", p))
             h = hashlib.sha256()
             with fs.open_input_stream(inner) as f:
                 while True:
@@ -67,15 +83,17 @@ def _stream_sha256(batches):
 def file_checksums(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
     """SHA-256 and size of every file under `paths` (files or folders).
 
-    Returns path, file_name, size_bytes, sha256, modified.  Listing and
-    hashing run on the executors; a file that cannot be read fails the job.
+    Returns path, uri (the path as `_metadata.file_path` spells it), file_name,
+    size_bytes, sha256, modified.  Listing and hashing run on the executors; a
+    file that cannot be read fails the job.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     listing = reader.load(paths)
-    meta = listing.select("path", "length", "modificationTime")
+    meta = listing.select("path", "length", "modificationTime",
+                          F.col("_metadata.file_path").alias("uri"))
     small = listing.where(F.col("length") <= INLINE_HASH_LIMIT).select(
         "path", "length", F.sha2(F.col("content"), 256).alias("sha256"))
     big = meta.where(F.col("length") > INLINE_HASH_LIMIT).select("path", "length")
@@ -84,8 +102,8 @@ def file_checksums(spark: SparkSession, paths, glob: str | None = None) -> DataF
         large = big.repartition("path").mapInPandas(
             _stream_sha256, "path string, length bigint, sha256 string")
         hashed = small.unionByName(large)
-    return hashed.join(meta.select("path", "modificationTime"), "path").select(
-        "path",
+    return hashed.join(meta.select("path", "uri", "modificationTime"), "path").select(
+        "path", "uri",
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         "sha256",
@@ -100,7 +118,8 @@ def zone_manifest(spark: SparkSession, zone_dir: str, tables) -> DataFrame:
     grouped count on the file-path metadata column.
     """
     zone_dir = zone_dir.rstrip("/")
-    counted = []
+    rows = spark.createDataFrame([], "uri string, rows bigint")
+    schemas = []
     for name in tables:
         try:
             df = spark.read.parquet(f"{zone_dir}/{name}")
@@ -110,24 +129,20 @@ def zone_manifest(spark: SparkSession, zone_dir: str, tables) -> DataFrame:
             raise
         schema = F.create_map(*[x for f in df.schema.fields
                                 for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
-        counted.append(df.groupBy(F.col("_metadata.file_path").alias("path"))
-                       .agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("table"), "path", "rows",
-                               schema.alias("schema")))
-    rows = spark.createDataFrame([], "table string, path string, rows bigint, "
-                                     "schema map<string,string>")
-    for c in counted:
-        rows = rows.unionByName(c)
+        schemas.append(F.when(F.col("table") == name, schema))
+        rows = rows.unionAll(df.groupBy(F.col("_metadata.file_path").alias("uri"))
+                             .agg(F.count(F.lit(1)).alias("rows")))
     sums = file_checksums(spark, [f"{zone_dir}/{t}" for t in tables], glob="*.parquet")
-    out = sums.join(rows.drop("table"), "path", "left")
+    out = sums.join(rows, "uri", "left")
     zone_name = zone_dir.split("/")[-1]
     rel = F.regexp_extract(F.col("path"), r"/" + zone_name + r"/(.*)$", 1)
-    return out.select(
+    no_schema = F.lit(None).cast("map<string,string>")
+    return out.withColumn("table", F.split(rel, "/")[0]).select(
         F.lit(zone_name).alias("zone"),
-        F.split(rel, "/")[0].alias("table"),
+        "table",
         rel.alias("file"),
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "schema", "size_bytes", "sha256",
+        F.coalesce(no_schema, *schemas).alias("schema"), "size_bytes", "sha256",
         F.col("modified").alias("written_at"),
     ).orderBy("file")
 

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from carelake.plans import anomalies, cleaning
 from carelake.plans.anomalies import ANOMALY_COLUMNS
+from carelake.plans.lake import read_refined_labs
 from carelake.session import new_work_path
+from carelake.sources.sinks import write_table
 from carelake.sources.tables import read_lab_ranges, table_path
 from carelake.streaming.sources import parquet_stream, with_batch_arrival
 
 ALERT_COLUMNS = ("lab_result_id",) + ANOMALY_COLUMNS
 DAILY_COLUMNS = ("test_name", "day", "results", "patients", "critical")
-LAB_SCHEMA = ("lab_result_id string, patient_id string, test_name string, test_value double, "
-              "test_unit string, collection_date date, ordering_physician string, "
-              "site_name string")
 ALERT_SCHEMA = ("lab_result_id string, patient_id string, anomaly_type string, detail string, "
                 "severity string")
 DAILY_SCHEMA = ("test_name string, day date, results bigint, patients bigint, critical bigint, "
@@ -77,7 +76,7 @@ class LabIngest:
         alerts = anomalies.critical_lab(new, self.ranges).select(*ALERT_COLUMNS)
         alerts = _not_stored(alerts, _read_or_none(self.spark, self.alerts), "lab_result_id")
         alerts.write.mode("append").parquet(self.alerts)
-        new.write.mode("append").partitionBy("test_name").parquet(self.refined)
+        write_table(new, self.refined, partition_by="test_name", mode="append")
         # Months are taken from the whole batch, not only its new rows, so a
         # replayed batch still refreshes what it touched.  The count table is
         # partitioned by month; touched months are recomputed from the refined
@@ -86,7 +85,7 @@ class LabIngest:
         touched = clean.where(F.col("test_name").isNotNull()
                               & F.col("collection_date").isNotNull()) \
             .select(month.alias("month")).distinct()
-        refined = self.spark.read.schema(LAB_SCHEMA).parquet(self.refined)
+        refined = read_refined_labs(self.spark, self.refined)
         rows = refined.where(F.col("test_name").isNotNull() & F.col("collection_date").isNotNull()) \
             .withColumns({"day": F.col("collection_date"), "month": month}) \
             .join(touched, "month", "left_semi")
@@ -194,8 +193,7 @@ def _lab_run(spark: SparkSession, source_dir: str) -> str:
 def stream_refined_labs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the lab table into a refined table; return the refined rows."""
     out = _lab_run(spark, source_dir)
-    return spark.read.schema(LAB_SCHEMA).parquet(f"{out}/refined/lab_results") \
-        .select(*cleaning.LAB_COLUMNS)
+    return read_refined_labs(spark, f"{out}/refined/lab_results")
 
 
 def stream_critical_lab_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

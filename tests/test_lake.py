@@ -6,9 +6,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from carelake import queries as q
+from carelake.__main__ import main
 from carelake.plans import lake
 from carelake.plans.cleaning import LAB_COLUMNS
-from carelake.sources.tables import read_raw
+from carelake.sources import sinks
+from carelake.sources.tables import read_raw, scan_parquet
 
 
 def _rows(df, cols=None):
@@ -80,4 +82,40 @@ def test_merge_batches_equals_whole_clean(spark, data_dir):
     added = lake.merge_into_refined(spark, second, path)
     assert added > 0
     assert lake.merge_into_refined(spark, second, path) == 0
-    assert _rows(spark.read.parquet(path), LAB_COLUMNS) == _rows(q.clean_labs(spark, src))
+    assert _rows(lake.read_refined_labs(spark, path)) == _rows(q.clean_labs(spark, src))
+
+
+NAMES = ["", " ", "~", "~~", None, "vitamin d", "a/b", "50%", "007", "x=1"]
+
+
+def test_partition_values_read_back_unchanged(spark):
+    zone = tempfile.mkdtemp(prefix="zone-") + "/refined"
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(NAMES)] * 2, "id int, test_name string")
+    sinks.write_table(df, f"{zone}/labs", partition_by="test_name")
+    back = sinks.read_table(spark, f"{zone}/labs", df.schema, "test_name")
+    assert _rows(back, df.columns) == _rows(df)
+    for name in ("", "007", "a/b"):
+        assert back.where(F.col("test_name") == name).count() == 2
+    files = sinks.zone_manifest(spark, zone, ["labs"]).collect()
+    assert sum(f["rows"] for f in files) == 2 * len(NAMES)
+    assert all(f["rows"] > 0 and f["schema"]["id"] == "int" for f in files)
+
+
+def test_blank_test_names_survive_a_merge(spark):
+    labs = [(str(i), "p1", name, "5", "mg", "2024-01-02", "dr", "alpha")
+            for i, name in enumerate(["  ", None, "HbA1c", "a/b"])]
+    folder = tempfile.mkdtemp(prefix="raw-")
+    for part, rows in (("one", labs[2:]), ("two", labs)):
+        spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LAB_COLUMNS)) \
+            .withColumn("test_value", F.col("test_value").cast("double")).write.parquet(f"{folder}/{part}")
+    lake.initial_load(scan_parquet(spark, f"{folder}/one"), f"{folder}/refined")
+    assert lake.merge_into_refined(spark, scan_parquet(spark, f"{folder}/two"), f"{folder}/refined") == 2
+    got = {r["lab_result_id"]: r["test_name"] for r in lake.read_refined_labs(spark, f"{folder}/refined").collect()}
+    assert got == {"0": "", "1": None, "2": "hba1c", "3": "a/b"}
+
+
+def test_job_command(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="lake-")
+    assert main([f"{data_dir}/sf0.001", out, "--as-of", "2026-04-25"]) == 0
+    assert spark.read.json(f"{out}/quality/lines").count() == 7
+    assert main([f"{out}/no-such-folder", f"{out}/other"]) == 1
