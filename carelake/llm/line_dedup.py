@@ -29,7 +29,7 @@ def _line_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text",
-                      counts_col: str | None = None) -> DataFrame:
+                      counts_col: str | None = None, once_per_text: bool = False, whole_from: int | None = None) -> DataFrame:
     """Drops every line whose key stands in at least `min_docs` documents.
 
     A line's key is the line without ASCII white space at its ends, A-Z in lower
@@ -37,6 +37,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text
     whatever its other columns hold.  Null becomes an empty text.  With
     `counts_col`, that column gets (n_lines, n_dropped).
 
+    A text with many copies shares all its lines with them and would be lost
+    whole.  Where copies are collapsed later, `once_per_text` counts equal texts as
+    one document, and a text that would lose `whole_from` percent or more of its
+    characters, white space around lines aside, keeps all its lines.
+
     Lines travel as hashes keyed by the text they come from; only documents'
     texts themselves are shuffled once, to meet the places of their lost lines.
     """
@@ -44,8 +49,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text
     keyed = docs.withColumn(text, text_or_empty(text_col)).withColumn(text_key, F.unhex(F.md5(F.col(text))))
     lines = keyed.select(F.col(text_key).alias("text_key"), F.col(text).alias("text")).mapInPandas(
         _line_keys, "text_key binary, place int, line_key binary, is_first boolean")
-    shared = (lines.where("is_first").groupBy("line_key").count().where(F.col("count") >= min_docs)
-              .select("line_key"))
+    counted = lines.where("is_first").select("text_key", "line_key")
+    shared = ((counted.distinct() if once_per_text else counted).groupBy("line_key").count()
+              .where(F.col("count") >= min_docs).select("line_key"))
     places = (lines.join(shared, "line_key").groupBy("text_key")
               .agg(F.collect_set("place").alias(lost)).withColumnRenamed("text_key", text_key))
 
@@ -55,6 +61,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text
         for body, places in zip(texts, gone, strict=True):
             lines = body.split("\n")
             drop = set() if places is None else set(places)
+            if drop and whole_from is not None:
+                sizes = [len(x.strip(SPACE)) for x in lines]
+                if 100 * sum(sizes[i] for i in drop) >= whole_from * sum(sizes):
+                    drop = set()
             rows.append(("\n".join([x for i, x in enumerate(lines) if i not in drop]), len(lines), len(drop)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 

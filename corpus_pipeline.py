@@ -22,8 +22,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Texts without the lines that ten or more documents share."""
-    return line_dedup.drop_shared_lines(docs, min_docs=10)
+    """Texts without the lines that ten or more different texts share.
+
+    Exact and near copies stay whole, so that the next stage can keep one of them:
+    texts that are 80 percent alike have at least that share in common.
+    """
+    return line_dedup.drop_shared_lines(docs, min_docs=10, once_per_text=True, whole_from=80)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

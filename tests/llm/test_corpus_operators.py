@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carelake.llm import (
     bpe,
     compression_classifier,
@@ -79,6 +80,16 @@ def test_shared_lines(docs, none):
     assert line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_texts_with_many_copies_survive_line_and_near_dedup(spark):
+    """One of twelve exact copies and one of twelve near copies stay; a shared line goes."""
+    copied, nearly = f"{words(0, 40)}\n{words(40, 40)}", f"{words(100, 50)}\n{words(150, 50)}"
+    texts = [copied] * 12 + [f"{nearly}\nseen {i}" for i in range(12)] + [f"Shared line\n{words(1000 * i, 40)}" for i in range(1, 13)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = corpus_pipeline.drop_shared_lines(spark, df, "")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, lines, "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {0: copied, 12: f"{nearly}\nseen 0"} | {23 + i: words(1000 * i, 40) for i in range(1, 13)}
+
+
 def test_repeated_passages_match_a_plain_version(docs, none):
     once = docs.where("not (doc_id = 4 and size = 5)")
     seen, expected = set(), {}
