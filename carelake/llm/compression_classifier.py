@@ -59,11 +59,21 @@ def _features(measures: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a slight pull to zero."""
+    """Logistic regression by Newton's method, with a slight pull to zero.
+
+    A full step can overshoot and diverge, so each is halved until the fit is no worse.
+    """
+    def fit(w: np.ndarray) -> float:
+        z = x @ w
+        return float(y @ z - np.logaddexp(0, z).sum() - 0.005 * w @ w)
+
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w)), x.T @ (y - p) - 0.01 * w)
+        now = fit(w)
+        while fit(w + step) < now and np.abs(step).max() >= 1e-8:
+            step /= 2
         w += step
         if np.abs(step).max() < 1e-8:
             break

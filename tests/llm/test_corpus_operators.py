@@ -5,6 +5,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +191,13 @@ def test_quality_score(spark, none):
     assert compression_classifier.score_quality(df, untaught).first()["score"] == 0.5
 
 
+def test_calibration_where_full_newton_steps_diverge():
+    good = [(0, .69), (.05, -.67), (.05, -.63), (.71, -.98), (.05, -.57), (.05, -.62), (.06, -.55), (.05, -.62), (.04, -.63), (.06, -.68)]
+    bad = [(.04, .2), (-.04, -1.23), (.02, -2.76)]
+    x, y = compression_classifier._features(np.array(good + bad)), np.array([1.0] * len(good) + [0.0] * len(bad))
+    assert sum((x @ compression_classifier._calibrate(x, y) > 0) == (y == 1)) >= 12
+
+
 def test_token_ids_match_a_plain_merge_loop(spark, docs, none, tmp_path):
     merges = [b"ab", b"abc", b"bc", b"aa", b" w", b"w1", b"de", b"der", b"\xc3\xa9", b"cc", b"aab", b"ca", b"cab"]
     ranks = {bytes([i]): i for i in range(256)} | {m: 256 + i for i, m in enumerate(merges)}
