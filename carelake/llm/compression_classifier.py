@@ -82,24 +82,27 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def learn_classifier(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
                      max_docs: int = 20_000) -> CompressionClassifier:
-    """Learns from about `max_docs` rows whose label is 1 (good) or 0 (bad).
+    """Learns from about `max_docs` different texts whose label is 1 (good) or 0 (bad).
 
     A hash of the text picks the sample and splits it: one half fills the
     dictionaries with pieces of its texts, the other calibrates the score.  Only
     dictionary pieces of bounded size and two numbers per document reach the
-    driver.  Rows without a label are left out; without any, every score is 0.5.
+    driver.  Copies with the same label count once, and so do equal pieces, as they
+    would crowd others out of the dictionaries.  Rows without a label are left out;
+    without any, every score is 0.5.
     """
     rows = labelled.where(col(label_col).isin(0, 1)).select(
         text_or_empty(text_col).alias("text"), col(label_col).cast("int").alias("label"))
-    share = min(1.0, max_docs / max(1, rows.count()))
+    n_texts = rows.select(F.xxhash64("text"), "label").distinct().count()
+    share = min(1.0, max_docs / max(1, n_texts))
     rows = (rows.withColumn("hash", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
-            .where(F.col("hash") < int(share * (1 << 30))))
+            .where(F.col("hash") < int(share * (1 << 30))).distinct())
     pieces = (rows.where("hash % 2 = 0").select("label", F.explode(F.regexp_extract_all(
         "text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece")))
     n_pieces = 2 * DICTIONARY_BYTES // PIECE
     content = {}
     for label in (0, 1):
-        picked = pieces.where(F.col("label") == label).orderBy(F.xxhash64("piece"), "piece").limit(n_pieces).collect()
+        picked = pieces.where(F.col("label") == label).distinct().orderBy(F.xxhash64("piece"), "piece").limit(n_pieces).collect()
         content[label] = "\n".join(r["piece"] for r in picked).encode()[:DICTIONARY_BYTES]
     good, bad = content[1], content[0]
 

@@ -191,6 +191,13 @@ def test_quality_score(spark, none):
     assert compression_classifier.score_quality(df, untaught).first()["score"] == 0.5
 
 
+def test_copies_fill_no_dictionary(spark):
+    rows = [(f"copied {i} " + words(50 * i, 20), 1) for i in range(8)] * 40 + [(f"only {i} and one footer", i % 2) for i in range(40)]
+    learnt = compression_classifier.learn_classifier(spark.createDataFrame(rows, "text string, label int"))
+    assert [learnt.good.count(f"copied {i} ".encode()) for i in range(8)].count(1) > 0
+    assert max(learnt.good.count(f"copied {i} ".encode()) for i in range(8)) == 1
+
+
 def test_calibration_where_full_newton_steps_diverge():
     good = [(0, .69), (.05, -.67), (.05, -.63), (.71, -.98), (.05, -.57), (.05, -.62), (.06, -.55), (.05, -.62), (.04, -.63), (.06, -.68)]
     bad = [(.04, .2), (-.04, -1.23), (.02, -2.76)]
