@@ -87,16 +87,19 @@ def _add_trigrams(out: np.ndarray, run: list[tuple[int, str]], known: dict[str,
 
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                    max_docs: int = 20_000) -> LanguageProfiles:
-    """Learns a profile per language from about `max_docs` of the labelled texts.
+    """Learns a profile per language, each from about `max_docs` different texts.
 
-    Rows without a language or text are left out.  A hash of text and language
-    picks the sample, so reruns agree.  Partial sums are added up per language;
+    A language with fewer texts is learnt from all of them, however many others
+    have.  Copies of a picked text all take part.  Rows without a language or text
+    are left out.  A hash of text and language picks the sample, so reruns agree.  Partial sums are added up per language;
     one vector per language reaches the driver.
     """
     labelled = docs.where(col(text_col).isNotNull() & col(lang_col).isNotNull()).select(
         col(text_col).cast("string").alias("text"), col(lang_col).cast("string").alias("lang"))
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    n_texts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg(F.count("*").alias("n_texts"))
+    share = F.lit(float(max_docs)) / F.col("n_texts")
+    sample = labelled.join(F.broadcast(n_texts), "lang").where(
+        F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "lang")
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, np.ndarray] = {}

@@ -182,6 +182,11 @@ def test_language_of_held_out_texts(spark, none):
     assert language_id.identify_language(df, empty).first()["language"]["lang"] == "und"
 
 
+def test_a_rare_language_is_learnt_next_to_a_common_one(spark):
+    rows = [("xx", f"ka ro mi {words(i, 3)}") for i in range(300)] + [("yy", "über schön groß")]  # made-up languages
+    assert language_id.learn_profiles(spark.createDataFrame(rows, "lang string, text string"), max_docs=5).languages == ["xx", "yy"]
+
+
 def test_quality_score(spark, none):
     rows = [(f"{words(13 * i % 400, 40)} and {i}", 1) for i in range(60)] + [("BUY!! NOW!! " * (5 + i % 9) + str(i), 0) for i in range(60)]
     df = spark.createDataFrame(rows, "text string, label int")
