@@ -14,10 +14,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import col, text_or_empty
+from carelake.llm.columns import col, free_name, text_or_empty
 from carelake.llm.mixing import stored
 from carelake.llm.words import WordHashes, counter_of, run_counts, run_hashes, slices
 from carelake.operators.components import linked_components
@@ -140,17 +140,13 @@ def _links(clusters: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return met.where("linked").select(F.col("set_key").alias("a"), F.col("centre_key").alias("b")).unionAll(rest)
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                          percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component) for every row.
+def _text_key(text_col: str) -> Column:
+    return F.unhex(F.md5(text_or_empty(text_col)))
 
-    Rows link when their sets of `words`-word shingles have a Jaccard similarity of
-    `percent` / 100 or more; component is the smallest id that links lead to.  Null
-    and empty texts link with nothing.  Equal texts always link, and so do repeated
-    rows, each of which is returned.  Null ids take part; a component without any
-    other id is null.
-    """
-    texts = docs.select(col(id_col).alias("id"), text_or_empty(text_col).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
+
+def _labelled(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """(id, text_key, n_shingles, label) for every row; linked rows share a label, texts without words have none."""
+    texts = docs.select(col(id_col).alias("id"), text_or_empty(text_col).alias("text"), _text_key(text_col).alias("text_key"))
     rows = stored(_with_prefixes(texts, words, percent), "shingles")
     members = rows.where("set_key is not null").groupBy("group", "set_key", "n_shingles").agg(F.min("text_key").alias("text_key"))
 
@@ -171,8 +167,37 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _links(clusters, found, words, percent)
 
     labels = linked_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("label"))
-    labelled = rows.select("id", "n_shingles", "set_key").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+    return rows.select("id", "text_key", "n_shingles", "set_key").join(labels, "set_key", "left").select(
+        "id", "text_key", "n_shingles", F.coalesce("label", "set_key").alias("label"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                          percent: int = 80) -> DataFrame:
+    """(id, n_shingles, component) for every row.
+
+    Rows link when their sets of `words`-word shingles have a Jaccard similarity of
+    `percent` / 100 or more; component is the smallest id that links lead to.  Null
+    and empty texts link with nothing.  Equal texts always link, and so do repeated
+    rows, each of which is returned.  Null ids take part; a component without any
+    other id is null.
+    """
+    labelled = _labelled(docs, id_col, text_col, words, percent)
     names = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("component"))
     return labelled.join(names, "label", "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("component")).alias("component"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                           percent: int = 80) -> DataFrame:
+    """The row with the smallest id of each group of near duplicates, null ids last.
+
+    A hash of the text decides between equal ids, so different texts under one id
+    are told apart.  Texts without words are in no group: each stays once per id.
+    """
+    key = free_name("key", docs)
+    rows = _labelled(docs, id_col, text_col, words, percent).select("label", F.struct("id", "text_key").alias(key))
+    alone = F.when(F.col("label").isNull(), F.col(key))
+    first = rows.groupBy("label", alone.alias("alone")).agg(F.min(F.struct(F.col(key)["id"].isNull(), F.col(key))).alias("first"))
+    keyed = docs.withColumn(key, F.struct(col(id_col).alias("id"), _text_key(text_col).alias("text_key")))
+    return keyed.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -31,11 +31,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of near duplicates, the document with the smallest id; documents without an id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component").select("doc_id").distinct()
-    one_each = docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return one_each.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Of near duplicates, the document with the smallest id, or one without an id if none has any."""
+    return near_duplicates.keep_one_of_each_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

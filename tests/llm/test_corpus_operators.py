@@ -124,6 +124,15 @@ def test_near_duplicate_members_that_miss_their_centre(spark):
     assert len({r["component"] for r in near_duplicates.near_duplicate_groups(df, words=3, percent=90).collect()}) == 12
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = words(0, 60), words(100, 60), words(200, 60)
+    rows = [(1, a), (1, b), (1, b), (2, a + " end"), (None, b + " end"), (None, c), (None, c + " end"), (3, ""), (4, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, df, "").collect()]
+    assert len(kept) == 5 and {(1, a), (1, b), (3, ""), (4, None)} < set(kept)
+    assert {i for i, text in kept if text and text.startswith(c)} == {None}
+
+
 def test_shards_move_only_into_the_new_one(spark, docs, none):
     keys = spark.range(3000).select("id", sharding.jump_hash(F.col("id"), 16).alias("a"), sharding.jump_hash(F.col("id"), 17).alias("b"),
                                     sharding.jump_hash(F.col("id"), 400).alias("c"), sharding.jump_hash(F.col("id"), 401).alias("d")).collect()
