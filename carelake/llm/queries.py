@@ -19,8 +19,10 @@ from carelake.llm import (
     quality_rules,
     repeated_passages,
     sharding,
+    warc,
 )
 from carelake.llm.columns import text_or_empty, word_count
+from carelake.session import new_work_path
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,3 +126,16 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir).select("doc_id", "text")
     return repeated_passages.drop_repeated_passages(docs, counts_col="words").select(
         "doc_id", "words.n_words", "words.n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages written as web archives, equal ones once, and what the archives say of each."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    path = new_work_path(spark, "archives")
+    warc.write_warc(pages, path)
+    kind = pages.schema["page_id"].dataType
+    columns = ("record_type", "record_id", "refers_to", "payload_digest", "payload_length")
+    return warc.read_warc(spark, path, columns).select(
+        warc.page_id(F.col("record_id")).cast(kind).alias("page_id"), F.col("payload_length").alias("payload_bytes"),
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+        warc.page_id(F.col("refers_to")).cast(kind).alias("refers_to"))
