@@ -113,8 +113,8 @@ def _uniform(row: Column, i: Column | int) -> Column:
 
 
 def _turn(row: Column, rate: Column, i: int) -> Column:
-    """When a document's turn for one more copy comes in pass i."""
-    return _uniform(row, i) / (rate - F.floor(rate)) if i == 0 else _uniform(row, i)
+    """When a document's turn for one more copy comes in pass i; null for a whole rate."""
+    return F.try_divide(_uniform(row, i), rate - F.floor(rate)) if i == 0 else _uniform(row, i)
 
 
 def _chosen(row: Column, size: Column, rate: Column, passes: Column, upto: int) -> Column:

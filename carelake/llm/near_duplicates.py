@@ -67,8 +67,10 @@ def _with_prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
             found = pd.DataFrame(rows, columns=["n_shingles", "set_key", "group", "first"])
             yield pd.concat([batch[["id", "text_key"]].reset_index(drop=True), found.astype({"group": "Int64"})], axis=1)
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(describe, f"id {kind}, text_key binary, n_shingles long, set_key binary, group long, first array<long>")
+    # Ids travel as text: pandas would round large ones next to a null.
+    named = texts.withColumn("id", F.col("id").cast("string"))
+    found = named.mapInPandas(describe, "id string, text_key binary, n_shingles long, set_key binary, group long, first array<long>")
+    return found.withColumn("id", F.col("id").cast(texts.schema["id"].dataType))
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:

@@ -77,7 +77,7 @@ def _as_ranges(found: list[tuple], window: int) -> pd.DataFrame:
             rows[-1][2] = max(rows[-1][2], start + window)
         else:
             rows.append([place, start, start + window])
-    return pd.DataFrame([(p[2], p[1], a, b) for p, a, b in rows], columns=["doc", "id", "start", "stop"])
+    return pd.DataFrame([(p[2], p[0], p[1], a, b) for p, a, b in rows], columns=["doc", "no_id", "id", "start", "stop"])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
@@ -122,12 +122,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             data = [text.encode() for text in batch["text"]]
             first: dict[tuple[int, bytes], tuple] = {}
             repeats = []
-            for key, i, text, mine, (_, smallest) in zip(
-                    batch["doc"], batch["id"], data, batch["wanted"],
+            for key, no_id, i, text, mine, (_, smallest) in zip(
+                    batch["doc"], batch["no_id"], batch["id"], data, batch["wanted"],
                     _document_minimisers(data, known, counts.value, window), strict=True):
                 if not len(smallest):
                     continue
-                place = (pd.isna(i), None if pd.isna(i) else i, key)
+                place = (no_id, i, key)
                 for minimiser, start, packed in _packed_runs(text.split(), smallest, np.asarray(mine), window):
                     # Of equal strings in a batch only the earliest travels; the others are repeats.
                     this, other = (place, start), first.get((minimiser, packed))
@@ -136,30 +136,36 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                         this = other
                     if this is not None and this != first[minimiser, packed]:
                         n = packed.count(b" ") + 2 - window
-                        repeats.append((key ^ minimiser, this[0][2], this[0][1], this[1], this[1] + n + window - 1, None))
-            rows = [(m, p[2], p[1], start, None, packed) for (m, packed), (p, start) in first.items()]
-            yield pd.DataFrame(rows + repeats, columns=["minimiser", "doc", "id", "start", "stop", "packed"]).astype({"stop": "Int64"})
+                        repeats.append((key ^ minimiser, this[0][2], *this[0][:2], this[1], this[1] + n + window - 1, None))
+            rows = [(m, p[2], *p[:2], start, None, packed) for (m, packed), (p, start) in first.items()]
+            yield pd.DataFrame(rows + repeats, columns=["minimiser", "doc", "no_id", "id", "start", "stop", "packed"]).astype({"stop": "Int64"})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by minimiser; one minimiser may reach over several batches."""
         current, rows = None, []
         for batch in batches:
             known = batch["packed"].isna()
-            yield batch.loc[known, ["doc", "id", "start", "stop"]]
+            yield batch.loc[known, ["doc", "no_id", "id", "start", "stop"]]
             found = []
-            for minimiser, key, i, start, packed in batch.loc[~known, ["minimiser", "doc", "id", "start", "packed"]].itertuples(index=False):
+            texts = batch.loc[~known, ["minimiser", "doc", "no_id", "id", "start", "packed"]]
+            for minimiser, key, no_id, i, start, packed in texts.itertuples(index=False):
                 if minimiser != current:
                     found.extend(_later_windows(rows, window))
                     current, rows = minimiser, []
-                rows.append(((pd.isna(i), None if pd.isna(i) else i, key), start, packed))
+                rows.append(((no_id, i, key), start, packed))
             yield _as_ranges(found, window)
         yield _as_ranges(list(_later_windows(rows, window)), window)
 
+    # pandas would round large ids next to a null, so a flag stands for it.
+    no_id, known_id = col(id_col).isNull(), F.coalesce(col(id_col), F.lit("0").cast(kind))
+
     def ranges() -> DataFrame:
-        packed = keyed.join(wanted, doc).select(F.col(doc).alias("doc"), col(id_col).alias("id"), F.col(text).alias("text"), "wanted")
-        packed = packed.mapInPandas(pack, f"minimiser long, doc long, id {kind}, start int, stop int, packed binary")
-        found = packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInPandas(compare, f"doc long, id {kind}, start int, stop int")
-        return found.groupBy(F.col("doc").alias(doc)).agg(F.collect_set(F.struct("id", "start", "stop")).alias(lost))
+        packed = keyed.join(wanted, doc).select(F.col(doc).alias("doc"), no_id.alias("no_id"), known_id.alias("id"),
+                                                F.col(text).alias("text"), "wanted")
+        packed = packed.mapInPandas(pack, f"minimiser long, doc long, no_id boolean, id {kind}, start int, stop int, packed binary")
+        found = packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInPandas(
+            compare, f"doc long, no_id boolean, id {kind}, start int, stop int")
+        return found.groupBy(F.col("doc").alias(doc)).agg(F.collect_set(F.struct("no_id", "id", "start", "stop")).alias(lost))
 
     @F.pandas_udf("struct<text string, n_words long, n_removed long>")
     def without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
@@ -174,7 +180,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
     def own_spans(spans: Column) -> Column:
-        mine = F.filter(spans, lambda s: s["id"].eqNullSafe(col(id_col)))
+        mine = F.filter(spans, lambda s: (s["id"] == known_id) & (s["no_id"] == no_id))
         return F.transform(mine, lambda s: F.array(s["start"], s["stop"]))
 
     done = keyed.join(ranges(), doc, "left").withColumn(lost, without(F.col(text), own_spans(F.col(lost))))

@@ -241,3 +241,27 @@ def test_token_ids_match_a_plain_merge_loop(spark, docs, none, tmp_path):
     back = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
     assert all(bytes(r["decoded"]).decode() == (r["text"] or "") for r in back)
     assert bpe.encode_texts(none, vocabulary).count() == 0
+
+
+def test_large_ids_next_to_a_null(spark):
+    """Whole numbers above 2^53 stay exact in a table that also has a null id."""
+    big = 2**53
+    same = " ".join(f"w{i}" for i in range(40))
+    rows = [(big + 1, "one " * 3 + same), (big, same), (None, "a text of its own without any company"), (big + 3, "two unlike words here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r["doc_id"], r["component"]) for r in groups if r["doc_id"]) == [(big, big), (big + 1, big), (big + 3, big + 3)]
+    assert {r["doc_id"] for r in near_duplicates.keep_one_of_each_group(docs).collect()} == {None, big, big + 3}
+    kept = {r["doc_id"]: r["text"] for r in repeated_passages.drop_repeated_passages(docs).collect()}
+    assert kept[big] == same and kept[big + 1] == "one one one"
+
+
+@pytest.mark.parametrize("rows", [[("a", 5), ("a", 7)], [("a", 1), ("b", 100), ("b", 50)], [(None, 0)]])
+def test_mixing_sources_with_whole_rates(spark, rows):
+    """One source keeps its documents; a source at its cap takes each of them three times."""
+    got = mixing.mix_sources(spark.createDataFrame(rows, "source string, size long")).collect()
+    for source in {s for s, _ in rows}:
+        mine = [r for r in got if r["source"] == source]
+        taken = sum(r["size"] * r["mix"]["copies"] for r in mine)
+        assert abs(taken - mine[0]["mix"]["target"]) <= max(r["size"] for r in mine)
+        assert all(0 <= r["mix"]["copies"] <= 3 for r in mine)
