@@ -8,7 +8,7 @@ table expressions where a statement uses them.
 
 from __future__ import annotations
 
-from carelake.plans import analytics_sql, anomalies_sql, audits_sql, cleaning_sql
+from carelake.plans import analytics_sql, anomalies_sql, audits_sql, cleaning_sql, longitudinal_sql
 
 
 def _views() -> dict[str, str]:
@@ -39,6 +39,7 @@ def _bodies() -> dict[str, str]:
     out.update(analytics_sql.QUERIES)
     out.update(anomalies_sql.QUERIES)
     out.update(audits_sql.QUERIES)
+    out.update(longitudinal_sql.QUERIES)
     return out
 
 

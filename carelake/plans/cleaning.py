@@ -91,15 +91,15 @@ def flatten_nested_patients(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_patients(flat: DataFrame, site_id: str, null_tokens: bool) -> DataFrame:
+def clean_patients(flat: DataFrame, site_id: str, null_tokens: bool, every_row: bool = False) -> DataFrame:
     """Shared rules of both patient sites, on the flat eleven-column layout.
 
-    Flags: ``_discharge_nulled`` (discharge before admission) and
+    With `every_row`, later rows of a patient id stay too.  Flags: ``_discharge_nulled`` (discharge before admission) and
     ``_sex_missing`` (sex null before coding).
     """
     text = [c for c in PATIENT_COLUMNS if c != "site_id"]
     tidy = _tidy_text(flat.select(*text, *INTERNAL), null_tokens, text)
-    kept = keep_first(tidy, "patient_id")
+    kept = tidy if every_row else keep_first(tidy, "patient_id")
     dob = parse_date(F.col("date_of_birth"))
     adm = parse_date(F.col("admission_dt"))
     dis = parse_date(F.col("discharge_dt"))
@@ -120,20 +120,21 @@ def clean_patients(flat: DataFrame, site_id: str, null_tokens: bool) -> DataFram
     )
 
 
-def clean_patients_flat(raw: DataFrame) -> DataFrame:
+def clean_patients_flat(raw: DataFrame, every_row: bool = False) -> DataFrame:
     """Flat site (Alpha): tokens, trim, dedup, dates, discharge check, sex, tag."""
-    return clean_patients(raw, "ALPHA", null_tokens=True)
+    return clean_patients(raw, "ALPHA", null_tokens=True, every_row=every_row)
 
 
-def clean_patients_nested(raw: DataFrame) -> DataFrame:
+def clean_patients_nested(raw: DataFrame, every_row: bool = False) -> DataFrame:
     """Nested site (Beta): flatten, then the same rules without null tokens."""
-    return clean_patients(flatten_nested_patients(raw), "BETA", null_tokens=False)
+    return clean_patients(flatten_nested_patients(raw), "BETA", null_tokens=False, every_row=every_row)
 
 
-def clean_labs(raw: DataFrame) -> DataFrame:
+def clean_labs(raw: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
     """Lab results: rename, dedup, dates, non-positive values nulled, test names.
 
-    Text is not trimmed apart from the test name.  Flags: ``_value_nonpos``
+    Text is not trimmed apart from the test name.  `further` columns pass through
+    unchanged.  Flags: ``_value_nonpos``
     (raw value zero or negative) and ``_raw_test_name``.
     """
     df = raw.withColumnRenamed("patient_ref", "patient_id")
@@ -145,7 +146,7 @@ def clean_labs(raw: DataFrame) -> DataFrame:
         F.when(v > 0, v).alias("test_value"),
         "test_unit",
         parse_date(F.col("collection_date").cast("string")).alias("collection_date"),
-        "ordering_physician", "site_name",
+        "ordering_physician", "site_name", *further,
         F.coalesce(F.col("test_value") <= 0, F.lit(False)).alias("_value_nonpos"),
         F.col("test_name").alias("_raw_test_name"),
         *_date_text("collection_date"),

@@ -8,6 +8,10 @@ Layout under a lake folder::
     consumption/<seven product tables>, consumption/_manifest
     quality/report.json (one document), quality/lines (JSON lines)
 
+`publish_lake` builds each run in a folder of its own and then adds the run to a
+log.  Readers ask the log for the latest finished run, so nobody sees a lake that
+is half written, and a run that fails leaves the one before in place.
+
 Every write replaces its target, so a rerun or a restart after a failure
 leaves exactly one copy of every row.  The consumption zone is computed
 from the refined zone read back from storage, which also cuts the lineage
@@ -16,16 +20,18 @@ of the cleaning plans.
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators.linking import flag_orphans
 from carelake.plans import analytics, anomalies, cleaning, quality
 from carelake.plans.tables import SourceTables
 from carelake.sources import sinks
-from carelake.sources import tables as src
 from carelake.sources.tables import SOURCE_FILE
 
 REFINED_FACTS = {
@@ -40,6 +46,7 @@ REFINED_TABLES = ("patients",) + tuple(REFINED_FACTS)
 LAB_SCHEMA = ("lab_result_id string, patient_id string, test_name string, test_value double, "
               "test_unit string, collection_date date, ordering_physician string, "
               "site_name string")
+LOG_SCHEMA = "zone string, table string, rows bigint, written_at timestamp"
 CONSUMPTION_TABLES = ("patient_summary", "lab_statistics", "diagnosis_frequency",
                       "variant_hotspots", "high_risk_patients", "anomaly_flags",
                       "classified_notes")
@@ -62,30 +69,42 @@ def refined_schemas(t: SourceTables) -> dict:
     return out
 
 
-def write_refined(t: SourceTables, lake_dir: str) -> None:
-    """Write the unified patients and the five orphan-flagged fact tables."""
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.UTC)
+
+
+def write_refined(t: SourceTables, lake_dir: str) -> dict[str, datetime.datetime]:
+    """Write the unified patients and the five orphan-flagged fact tables; returns
+    when each was written."""
     base = f"{lake_dir.rstrip('/')}/refined"
     sinks.write_table(t.patients, f"{base}/patients")
+    written = {"patients": _now()}
     patients = sinks.read_table(t.spark, f"{base}/patients", t.patients.schema)
     for table in REFINED_FACTS:
         sinks.write_table(refined_fact(t, table, patients), f"{base}/{table}",
                           partition_by=PARTITIONS.get(table))
+        written[table] = _now()
+    return written
+
+
+def _source_tables(spark: SparkSession, source: str | SourceTables, as_of=None) -> SourceTables:
+    """Tables of a folder, or those given."""
+    return SourceTables(spark, source, as_of) if isinstance(source, str) else source
 
 
 @dataclass
 class RefinedTables:
-    """The refined zone read back, with the lookups of the source folder."""
+    """The refined zone read back, with the lookups of the source tables."""
 
-    spark: SparkSession
+    sources: SourceTables
     lake_dir: str
-    source_dir: str
 
     @cached_property
     def _schemas(self) -> dict:
-        return refined_schemas(SourceTables(self.spark, self.source_dir))
+        return refined_schemas(self.sources)
 
     def _read(self, name: str) -> DataFrame:
-        return sinks.read_table(self.spark, f"{self.lake_dir.rstrip('/')}/refined/{name}",
+        return sinks.read_table(self.sources.spark, f"{self.lake_dir.rstrip('/')}/refined/{name}",
                                 self._schemas[name], PARTITIONS.get(name))
 
     @property
@@ -114,18 +133,18 @@ class RefinedTables:
 
     @property
     def lab_ranges(self) -> DataFrame:
-        return src.read_lab_ranges(self.spark, self.source_dir)
+        return self.sources.lab_ranges
 
     @property
     def gene_reference(self) -> DataFrame:
-        return src.read_gene_reference(self.spark, self.source_dir)
+        return self.sources.gene_reference
 
     @property
     def icd10_chapters(self) -> DataFrame:
-        return src.read_icd_chapters(self.spark, self.source_dir)
+        return self.sources.icd10_chapters
 
 
-def consumption_tables(r) -> dict[str, DataFrame]:
+def consumption_tables(r, as_of=None) -> dict[str, DataFrame]:
     """The seven product tables computed from refined (or cleaned) tables."""
     trends = analytics.lab_trends(r.labs)
     return {
@@ -137,36 +156,74 @@ def consumption_tables(r) -> dict[str, DataFrame]:
         "high_risk_patients": analytics.high_risk_patients(r.labs, r.variants, r.patients),
         "anomaly_flags": anomalies.anomaly_flags(r.patients, r.labs, r.diagnoses,
                                                  r.medications, r.variants, r.lab_ranges,
-                                                 r.gene_reference),
+                                                 r.gene_reference, as_of),
         "classified_notes": analytics.classified_notes(r.notes),
     }
 
 
-def refresh_consumption(spark: SparkSession, lake_dir: str, source_dir: str) -> DataFrame:
+def write_consumption(t: SourceTables, lake_dir: str) -> dict[str, datetime.datetime]:
+    """Write the seven product tables from the refined zone; returns when each was written."""
+    written = {}
+    for name, df in consumption_tables(RefinedTables(t, lake_dir), t.as_of).items():
+        sinks.write_table(df, f"{lake_dir.rstrip('/')}/consumption/{name}")
+        written[name] = _now()
+    return written
+
+
+def refresh_consumption(spark: SparkSession, lake_dir: str, source: str | SourceTables, as_of=None) -> DataFrame:
     """Rebuild the consumption zone from the refined zone; return its manifest."""
-    r = RefinedTables(spark, lake_dir, source_dir)
-    base = f"{lake_dir.rstrip('/')}/consumption"
-    for name, df in consumption_tables(r).items():
-        sinks.write_table(df, f"{base}/{name}")
-    manifest = sinks.zone_manifest(spark, base, CONSUMPTION_TABLES)
-    sinks.write_json_lines(manifest, f"{base}/_manifest")
-    return spark.read.json(f"{base}/_manifest")
+    write_consumption(_source_tables(spark, source, as_of), lake_dir)
+    return sinks.write_manifest(spark, f"{lake_dir.rstrip('/')}/consumption", CONSUMPTION_TABLES)
 
 
-def build_lake(spark: SparkSession, source_dir: str, lake_dir: str, as_of=None) -> DataFrame:
-    """Run the whole batch job and return the quality report as written.
+def _build(t: SourceTables, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Writes both zones and the quality report; returns the report and a log of the tables.
 
     The quality counters are plain aggregates over the cleaned tables, so they
     stay exact when tasks run again after a lost executor.
     """
+    zones = {"refined": write_refined(t, lake_dir)}
+    report = quality.write_quality_report(quality.quality_report(t), f"{lake_dir}/quality")
+    manifest = sinks.write_manifest(t.spark, f"{lake_dir}/refined", REFINED_TABLES)
+    zones["consumption"] = write_consumption(t, lake_dir)
+    manifest = manifest.unionByName(sinks.write_manifest(t.spark, f"{lake_dir}/consumption", CONSUMPTION_TABLES))
+    times = t.spark.createDataFrame([(zone, table, at) for zone, tables in zones.items() for table, at in tables.items()],
+                                    LOG_SCHEMA.replace("rows bigint, ", ""))
+    rows = manifest.groupBy("zone", "table").agg(F.sum("rows").alias("rows"))
+    log = times.join(rows, ["zone", "table"], "left").select("zone", "table", F.coalesce("rows", F.lit(0)).alias("rows"), "written_at")
+    return report, log
+
+
+def build_lake(spark: SparkSession, source: str | SourceTables, lake_dir: str, as_of=None) -> DataFrame:
+    """Run the whole batch job and return the quality report as written.
+
+    `source` is a folder of raw Parquet tables, or tables from files of other formats.
+    """
+    return _build(_source_tables(spark, source, as_of), lake_dir.rstrip("/"))[0]
+
+
+def publish_lake(spark: SparkSession, source: str | SourceTables, lake_dir: str, as_of=None) -> DataFrame:
+    """Builds a new run of the lake next to earlier ones, then makes it the current one.
+
+    Returns the run's log: zone, table, rows as stored and written_at per table.
+    """
     lake_dir = lake_dir.rstrip("/")
-    t = SourceTables(spark, source_dir, as_of)
-    write_refined(t, lake_dir)
-    report = quality.quality_report(t)
-    refined = sinks.zone_manifest(spark, f"{lake_dir}/refined", REFINED_TABLES)
-    sinks.write_json_lines(refined, f"{lake_dir}/refined/_manifest")
-    refresh_consumption(spark, lake_dir, source_dir)
-    return quality.write_quality_report(report, f"{lake_dir}/quality")
+    run = f"{_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    _, log = _build(_source_tables(spark, source, as_of), f"{lake_dir}/runs/{run}")
+    # One file, which appears as a whole once it is complete.
+    log.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{lake_dir}/run_log")
+    return run_log(spark, lake_dir).where(F.col("run") == run).drop("run")
+
+
+def run_log(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every table that finished runs wrote, with the name of the run."""
+    return spark.read.schema(f"{LOG_SCHEMA}, run string").parquet(f"{lake_dir.rstrip('/')}/run_log")
+
+
+def current_lake(spark: SparkSession, lake_dir: str) -> str:
+    """Folder of the latest finished run, with its zones inside."""
+    run = run_log(spark, lake_dir).agg(F.max("run")).first()[0]
+    return f"{lake_dir.rstrip('/')}/runs/{run}"
 
 
 def merge_into_refined(spark: SparkSession, batch_raw: DataFrame, refined_path: str) -> int:

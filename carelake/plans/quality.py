@@ -104,9 +104,10 @@ def quality_overview(report: DataFrame) -> DataFrame:
 
 def write_quality_report(report: DataFrame, folder: str) -> DataFrame:
     """Write the report as ``report.json`` (one document) and ``lines`` (one
-    JSON object per dataset); return the rows read back from the lines."""
+    JSON object per dataset, with the time it was processed); return the rows read
+    back from the lines."""
     from carelake.sources import sinks
-    sinks.write_json_lines(report, f"{folder}/lines")
+    sinks.write_json_lines(report.withColumn("processed_at", F.current_timestamp()), f"{folder}/lines")
     written = report.sparkSession.read.schema(REPORT_SCHEMA).json(f"{folder}/lines")
     sinks.write_json_document(written, f"{folder}/report.json", key="datasets")
     return written

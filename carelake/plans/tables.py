@@ -86,7 +86,8 @@ class DeliveredFiles(SourceTables):
     `files` maps each table name to ``(format, path)``: "csv" (headered,
     all text), "json" (records, all text), "nested_json" (nested-site
     patients), "parquet"; lookups also accept "json_map" (an object keyed by
-    test or gene) and "csv".  Paths may be files or folders.
+    test or gene) and "csv".  Paths may be files or folders.  Tables that `files` does not
+    name are Parquet tables of `source_dir`.
     """
 
     _CSV_COLUMNS = {"alpha_patients": src.FLAT_PATIENT_COLUMNS,
@@ -94,14 +95,17 @@ class DeliveredFiles(SourceTables):
                     "medications": src.MEDICATION_COLUMNS,
                     "clinical_notes": src.NOTE_COLUMNS}
 
-    def __init__(self, spark: SparkSession, files: dict[str, tuple[str, str]], as_of=None):
-        super().__init__(spark, "", as_of)
+    def __init__(self, spark: SparkSession, files: dict[str, tuple[str, str]], as_of=None, source_dir: str = ""):
+        super().__init__(spark, source_dir, as_of)
         self.files = files
 
+    def _file(self, name: str) -> tuple[str, str]:
+        return self.files.get(name) or ("parquet", src.table_path(self.source_dir, name))
+
     def raw(self, name: str) -> DataFrame:
-        fmt, path = self.files[name]
+        fmt, path = self._file(name)
         if fmt == "parquet":
-            return src.scan_parquet(self.spark, path)
+            return src.with_all_columns(src.scan_parquet(self.spark, path), name)
         if fmt == "csv":
             return src.scan_csv(self.spark, path, self._CSV_COLUMNS[name])
         if fmt == "json":
@@ -112,20 +116,20 @@ class DeliveredFiles(SourceTables):
 
     @cached_property
     def lab_ranges(self) -> DataFrame:
-        fmt, path = self.files["lab_ranges"]
+        fmt, path = self._file("lab_ranges")
         df = (src.scan_lab_ranges_json(self.spark, path) if fmt == "json_map"
               else self.spark.read.parquet(path))
         return src.lab_ranges_numeric(df)
 
     @cached_property
     def gene_reference(self) -> DataFrame:
-        fmt, path = self.files["gene_reference"]
+        fmt, path = self._file("gene_reference")
         return (src.scan_gene_reference_json(self.spark, path) if fmt == "json_map"
                 else self.spark.read.parquet(path))
 
     @cached_property
     def icd10_chapters(self) -> DataFrame:
-        fmt, path = self.files["icd10_chapters"]
+        fmt, path = self._file("icd10_chapters")
         if fmt == "csv":
             return src.scan_icd_chapters_csv(self.spark, path)
         df = src.scan_parquet(self.spark, path)

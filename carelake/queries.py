@@ -17,6 +17,7 @@ from carelake.plans import (
     distributions,
     identity,
     lake,
+    longitudinal,
     medications,
     notes_model,
     patients,
@@ -320,6 +321,16 @@ def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.patient_timeline(_t(spark, source_dir))
 
 
+def lab_change_after_drug_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return longitudinal.lab_change_after_drug_start(t.medications, t.labs)
+
+
+def patient_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return longitudinal.patient_record_history(t.raw("alpha_patients"), t.raw("beta_patients"))
+
+
 # ---------------------------------------------------------------- lake and files
 
 def raw_file_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,6 +345,11 @@ def build_lake(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     return lake.build_lake(spark, source_dir, lake_dir or new_work_path(spark, "lake"))
 
 
+def lake_run_log(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the batch job as the command does, and return its log of written tables."""
+    return lake.publish_lake(spark, source_dir, lake_dir or new_work_path(spark, "lake"))
+
+
 def refresh_consumption(spark: SparkSession, source_dir: str,
                         lake_dir: str | None = None) -> DataFrame:
     """Rebuild the consumption zone from a lake's refined zone (building the

@@ -147,6 +147,22 @@ def zone_manifest(spark: SparkSession, zone_dir: str, tables) -> DataFrame:
     ).orderBy("file")
 
 
+def write_manifest(spark: SparkSession, zone_dir: str, tables) -> DataFrame:
+    """Write a zone's manifest and return it as stored.
+
+    ``_manifest`` has a line per file; ``_manifest_header`` one line with zone,
+    generated_at and the number of tables, files and rows.
+    """
+    manifest = zone_manifest(spark, zone_dir, tables)
+    write_json_lines(manifest, f"{zone_dir}/_manifest")
+    stored = spark.read.schema(manifest.schema).json(f"{zone_dir}/_manifest")
+    write_json_lines(stored.agg(
+        F.lit(zone_dir.rstrip("/").split("/")[-1]).alias("zone"), F.current_timestamp().alias("generated_at"),
+        F.lit(len(tables)).alias("tables"), F.count("*").alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")),
+        f"{zone_dir}/_manifest_header")
+    return stored
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Replace `path` with one JSON object per row."""
     df.write.mode("overwrite").json(path)

@@ -14,6 +14,9 @@ grows within each split.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 ARRIVAL = "_arrival"
 SOURCE_FILE = "_source_file"
 INTERNAL = (ARRIVAL, SOURCE_FILE)
+_HEADERS_AT_ONCE = 16
 
 RAW_TABLES = ("alpha_patients", "beta_patients", "lab_results", "diagnoses",
               "medications", "clinical_notes", "variants")
@@ -39,6 +43,14 @@ MEDICATION_COLUMNS = ("medication_id", "patient_id", "medication_name", "dosage"
 NOTE_COLUMNS = ("note_id", "patient_id", "note_category", "expected_category", "note_date",
                 "author", "word_count", "is_addendum")
 
+LAB_COLUMNS = ("lab_result_id", "patient_ref", "test_name", "test_value", "test_unit", "collection_date",
+               "ordering_physician", "site_name")
+VARIANT_COLUMNS = ("variant_id", "patient_ref", "gene", "chromosome", "position", "ref_allele", "alt_allele",
+                   "variant_type", "allele_frequency", "read_depth", "clinical_significance", "sample_date",
+                   "sequencing_platform")
+# Columns that are not text.
+_COLUMN_TYPES = {"test_value": "double", "position": "long", "allele_frequency": "double", "read_depth": "long"}
+
 NESTED_PATIENT_SCHEMA = T.StructType([
     T.StructField("patientID", T.StringType()),
     T.StructField("name", T.StructType([T.StructField("given", T.StringType()),
@@ -55,6 +67,17 @@ NESTED_PATIENT_SCHEMA = T.StructType([
 ])
 
 
+RAW_COLUMNS = {
+    "alpha_patients": FLAT_PATIENT_COLUMNS,
+    "beta_patients": tuple(NESTED_PATIENT_SCHEMA.names),
+    "lab_results": LAB_COLUMNS,
+    "diagnoses": DIAGNOSIS_COLUMNS,
+    "medications": MEDICATION_COLUMNS,
+    "clinical_notes": NOTE_COLUMNS,
+    "variants": VARIANT_COLUMNS,
+}
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of table `name` inside a directory of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -83,32 +106,59 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return _with_parquet_arrival(spark.read.parquet(path))
 
 
+def with_all_columns(df: DataFrame, name: str) -> DataFrame:
+    """Raw table `name` with every column it may have; those it lacks are null."""
+    def kind(column: str):
+        return NESTED_PATIENT_SCHEMA[column].dataType if name == "beta_patients" else _COLUMN_TYPES.get(column, "string")
+    there = set(df.columns)
+    return df.withColumns({c: F.lit(None).cast(kind(c)) for c in RAW_COLUMNS.get(name, ()) if c not in there})
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Raw table `name` from a directory of Parquet tables."""
-    return scan_parquet(spark, table_path(source_dir, name))
+    """Raw table `name` from a directory of Parquet tables; columns it lacks are null."""
+    return with_all_columns(scan_parquet(spark, table_path(source_dir, name)), name)
 
 
 def _string_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
+def _files_by_header(spark: SparkSession, path: str, options: dict) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under `path`, grouped by the columns that their headers name.
+
+    Only file names and first lines are read, many files at a time.
+    """
+    names = [r["path"] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .where("length > 0").select("path").orderBy("path").toLocalIterator()]
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda name: tuple(spark.read.options(**options).csv(name).columns), names))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for name, header in zip(names, headers):
+        groups.setdefault(header, []).append(name)
+    return groups
+
+
 def scan_csv(spark: SparkSession, path: str, columns, multiline: bool = True) -> DataFrame:
     """Headered CSV with every column read as text, nothing inferred.
 
-    Columns are found by their name in the header, in any order; one that a file
-    lacks is null and others are left out.
+    Columns are found by their name in each file's own header, in any order; one that
+    a file lacks is null there and others are left out.
 
     Quotes are escaped by doubling; quoted fields may span lines (set
     `multiline=False` for files known to have none, which keeps them
     splittable).  Empty fields become null; other missing-value tokens stay
     text for the cleaning rules to decide.
     """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-          .option("mode", "FAILFAST").csv(path))
-    there = set(df.columns)
-    return _with_text_arrival(df).select(
-        *[F.col(f"`{c}`") if c in there else F.lit(None).cast("string").alias(c) for c in columns],
-        ARRIVAL, SOURCE_FILE)
+    options = {"header": True, "escape": '"', "multiLine": multiline, "lineSep": "\n", "mode": "FAILFAST"}
+    parts = []
+    for header, files in _files_by_header(spark, path, options).items():
+        df = spark.read.options(**options).schema(_string_schema(header)).csv(files)
+        there = set(header)
+        parts.append(_with_text_arrival(df).select(
+            *[F.col(f"`{c}`") if c in there else F.lit(None).cast("string").alias(c) for c in columns], ARRIVAL, SOURCE_FILE))
+    if not parts:
+        return _with_text_arrival(spark.read.schema(_string_schema(columns)).options(**options).csv(path))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def scan_json_records(spark: SparkSession, path: str, columns,

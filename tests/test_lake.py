@@ -1,8 +1,10 @@
 """The batch lake job: zones, reruns, manifests and incremental merges."""
 
+import datetime
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from carelake import queries as q
@@ -115,7 +117,24 @@ def test_blank_test_names_survive_a_merge(spark):
 
 
 def test_job_command(spark, data_dir):
-    out = tempfile.mkdtemp(prefix="lake-")
-    assert main([f"{data_dir}/sf0.001", out, "--as-of", "2026-04-25"]) == 0
-    assert spark.read.json(f"{out}/quality/lines").count() == 7
-    assert main([f"{out}/no-such-folder", f"{out}/other"]) == 1
+    src, out = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="lake-")
+    notes = tempfile.mkdtemp(prefix="notes-") + "/notes"
+    (spark.read.parquet(f"{src}/clinical_notes.parquet").coalesce(1).write.option("header", True).option("escape", '"').csv(notes))
+    start = datetime.datetime.now()
+    assert main([src, out, "--as-of", "1950-01-01", "--file", f"clinical_notes=csv:{notes}"]) == 0
+    log = {(r["zone"], r["table"]): r for r in lake.run_log(spark, out).collect()}
+    assert len(log) == 13 and all(start <= r["written_at"] <= datetime.datetime.now() for r in log.values())
+    run = lake.current_lake(spark, out)
+    for (zone, table), r in log.items():
+        stored = [os.path.join(d, f) for d, _, files in os.walk(f"{run}/{zone}/{table}") for f in files if f.endswith(".parquet")]
+        assert r["rows"] == sum(pq.read_metadata(f).num_rows for f in stored)
+    # Ages and flags of the same reference date: everybody born later is flagged.
+    later = spark.read.parquet(f"{run}/refined/patients").where("date_of_birth > '1950-01-01'").count()
+    flags = spark.read.parquet(f"{run}/consumption/anomaly_flags")
+    assert flags.where("anomaly_type = 'impossible_age' or detail like 'DOB=%'").count() >= later > 0
+    lines = spark.read.json(f"{run}/quality/lines")
+    assert lines.where("processed_at is not null").count() == 7
+    assert spark.read.json(f"{run}/refined/_manifest_header").first()["generated_at"]
+    # A run that fails leaves the lake as it was.
+    assert main([f"{out}/no-such-folder", out]) == 1
+    assert lake.current_lake(spark, out) == run and lake.run_log(spark, out).count() == 13
