@@ -19,6 +19,7 @@ from carelake.config import (
 from carelake.functions import age_band, classify_keywords, round_half_even
 from carelake.operators.chapters import with_chapter
 from carelake.operators.lookup import bounded_broadcast
+from carelake.operators.quantiles import exact_quantiles, value_counts
 from carelake.operators.ranking import group_rank
 from carelake.plans.patients import one_row_per_patient
 
@@ -157,30 +158,47 @@ def _outside(v, lo, hi):
     return F.coalesce((v < F.col(lo)) | (v > F.col(hi)), F.lit(False))
 
 
+def _weighted_statistics(counts: DataFrame, lab_ranges: DataFrame) -> DataFrame:
+    """Statistics per test of values that occur n times each."""
+    v, n = F.col("value"), F.col("n")
+    means = counts.groupBy("test_name").agg((F.sum(v * n) / F.sum(n)).alias("_mean"))
+    total = F.sum(n)
+    stats = counts.join(means, "test_name").join(_range_bounds(lab_ranges), "test_name", "left").groupBy("test_name").agg(
+        total.alias("n_results"),
+        F.max("_mean").alias("_mean"),
+        F.when(total > 1, F.sqrt(F.sum(n * (v - F.col("_mean")) ** 2) / (total - 1))).alias("_std"),
+        F.max("normal_low").alias("normal_low"),
+        F.max("normal_high").alias("normal_high"),
+        F.sum(F.when(_outside(v, "normal_low", "normal_high"), n).otherwise(0)).alias("out_of_range_count"),
+        F.sum(F.when(_outside(v, "critical_low", "critical_high"), n).otherwise(0)).alias("critical_flag_count"),
+    )
+    return stats.join(exact_quantiles(counts, ["test_name"], [0.5, 0.25, 0.75]), "test_name").withColumnRenamed("quantiles", "_q")
+
+
 def lab_statistics(labs: DataFrame, lab_ranges: DataFrame, trends: DataFrame,
                    exact: bool = True, trend_tests=TREND_TESTS) -> DataFrame:
     """Per test: count, mean, median, std, quartiles, range violations, trends.
 
-    `exact=False` swaps the exact quartiles for `percentile_approx` with a
-    rank error well inside 1%, for inputs whose per-test value sets are too
-    large to gather.
+    Everything comes from one table of how often each value occurs.  `exact=False`
+    swaps the exact quartiles for `percentile_approx` over all results, with a rank
+    error well inside 1%, and stores nothing.
     """
     v = F.col("test_value")
     vals = labs.where(F.col("test_name").isNotNull() & v.isNotNull()) \
         .select("test_name", "test_value")
-    j = vals.join(_range_bounds(lab_ranges), "test_name", "left")
-    q = (F.percentile(v, _quartiles()) if exact
-         else F.percentile_approx(v, _quartiles(), 10000))
-    stats = j.groupBy("test_name").agg(
-        F.count(v).alias("n_results"),
-        F.avg(v).alias("_mean"),
-        q.alias("_q"),
-        F.stddev_samp(v).alias("_std"),
-        F.max("normal_low").alias("normal_low"),
-        F.max("normal_high").alias("normal_high"),
-        F.count_if(_outside(v, "normal_low", "normal_high")).alias("out_of_range_count"),
-        F.count_if(_outside(v, "critical_low", "critical_high")).alias("critical_flag_count"),
-    )
+    if exact:
+        stats = _weighted_statistics(value_counts(vals, ["test_name"], "test_value"), lab_ranges)
+    else:
+        stats = vals.join(_range_bounds(lab_ranges), "test_name", "left").groupBy("test_name").agg(
+            F.count(v).alias("n_results"),
+            F.avg(v).alias("_mean"),
+            F.percentile_approx(v, _quartiles(), 10000).alias("_q"),
+            F.stddev_samp(v).alias("_std"),
+            F.max("normal_low").alias("normal_low"),
+            F.max("normal_high").alias("normal_high"),
+            F.count_if(_outside(v, "normal_low", "normal_high")).alias("out_of_range_count"),
+            F.count_if(_outside(v, "critical_low", "critical_high")).alias("critical_flag_count"),
+        )
     counts = trends.groupBy("test_name").agg(
         F.count_if(F.col("trend") == "worsening").alias("_w"),
         F.count_if(F.col("trend") == "improving").alias("_i"))
@@ -351,18 +369,29 @@ def _pathogenic(variants: DataFrame) -> DataFrame:
 
 def variant_hotspots(variants: DataFrame, k: int = 5) -> DataFrame:
     """Top k genes by reliable (likely) pathogenic calls with frequency summary."""
-    af = F.col("allele_frequency")
-    agg = _pathogenic(variants).where(F.col("gene").isNotNull()).groupBy("gene").agg(
+    calls = _pathogenic(variants).where(F.col("gene").isNotNull())
+    agg = calls.groupBy("gene").agg(
         F.count("variant_id").alias("variant_count"),
-        F.avg(af).alias("_m"),
-        F.percentile(af, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
+        F.avg("allele_frequency").alias("_m"),
         F.count_distinct("patient_id").alias("unique_patients"))
     top = agg.orderBy(F.desc("variant_count"), F.asc("gene")).limit(k)
-    return top.select("gene", "variant_count",
-                      round_half_even(F.col("_m"), 4).alias("mean_allele_frequency"),
-                      round_half_even(F.col("_q")[0], 4).alias("af_p25"),
-                      round_half_even(F.col("_q")[1], 4).alias("af_p75"),
-                      "unique_patients")
+    quartiles = exact_quantiles(value_counts(calls, ["gene"], "allele_frequency"), ["gene"], [0.25, 0.75])
+    return top.join(quartiles, "gene", "left").select(
+        "gene", "variant_count",
+        round_half_even(F.col("_m"), 4).alias("mean_allele_frequency"),
+        round_half_even(F.col("quantiles")[0], 4).alias("af_p25"),
+        round_half_even(F.col("quantiles")[1], 4).alias("af_p75"),
+        "unique_patients")
+
+
+def variant_gene_summary(variants: DataFrame) -> DataFrame:
+    """Reliable calls, patients and exact frequency quartiles per gene and significance
+    class, both as stored; calls without a gene form groups of their own."""
+    by = ["gene", "clinical_significance"]
+    agg = variants.groupBy(*by).agg(F.count("*").alias("calls"), F.count_distinct("patient_id").alias("patients"))
+    quartiles = exact_quantiles(value_counts(variants, by, "allele_frequency"), by, [0.25, 0.5, 0.75]).select(
+        F.struct(*by).alias("_group"), *[F.col("quantiles")[i].alias(c) for i, c in enumerate(("af_p25", "af_median", "af_p75"))])
+    return agg.join(quartiles, F.struct(*by) == F.col("_group")).select(*agg.columns, "af_p25", "af_median", "af_p75")
 
 
 def pathogenic_carriers(variants: DataFrame, patients: DataFrame) -> DataFrame:

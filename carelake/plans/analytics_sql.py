@@ -135,6 +135,12 @@ SELECT a.chapter AS chapter_a, b.chapter AS chapter_b, count(*) AS patients
 FROM c a JOIN c b ON a.patient_id = b.patient_id AND a.chapter < b.chapter
 GROUP BY 1, 2"""
 
+VARIANT_GENE_SUMMARY_SQL = """
+SELECT gene, clinical_significance, count(*) AS calls, count(DISTINCT patient_id) AS patients,
+  quantile_cont(allele_frequency, 0.25) AS af_p25, quantile_cont(allele_frequency, 0.5) AS af_median,
+  quantile_cont(allele_frequency, 0.75) AS af_p75
+FROM clean_variants GROUP BY ALL"""
+
 VARIANT_HOTSPOTS_SQL = f"""
 SELECT gene, count(variant_id) AS variant_count, {r('avg(allele_frequency)', 4)}
     AS mean_allele_frequency,
@@ -361,6 +367,7 @@ WHERE l.test_name IS NOT NULL AND collection_date IS NOT NULL GROUP BY 1, 2""",
     "icd_code_catalog": ICD_CODE_CATALOG_SQL,
     "chapter_cooccurrence": CHAPTER_COOCCURRENCE_SQL,
     "variant_hotspots": VARIANT_HOTSPOTS_SQL,
+    "variant_gene_summary": VARIANT_GENE_SUMMARY_SQL,
     "pathogenic_carriers": PATHOGENIC_CARRIERS_SQL,
     "variant_depth_grid": VARIANT_DEPTH_GRID_SQL,
     "high_risk_patients": HIGH_RISK_PATIENTS_SQL,

@@ -202,6 +202,10 @@ def variant_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.variant_hotspots(_t(spark, source_dir).variants)
 
 
+def variant_gene_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.variant_gene_summary(_t(spark, source_dir).variants)
+
+
 def pathogenic_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return analytics.pathogenic_carriers(t.variants, t.patients)
