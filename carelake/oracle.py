@@ -8,7 +8,14 @@ table expressions where a statement uses them.
 
 from __future__ import annotations
 
-from carelake.plans import analytics_sql, anomalies_sql, audits_sql, cleaning_sql, longitudinal_sql
+from carelake.plans import (
+    analytics_sql,
+    anomalies_sql,
+    audits_sql,
+    cleaning_sql,
+    laboratories_sql,
+    longitudinal_sql,
+)
 
 
 def _views() -> dict[str, str]:
@@ -40,6 +47,7 @@ def _bodies() -> dict[str, str]:
     out.update(anomalies_sql.QUERIES)
     out.update(audits_sql.QUERIES)
     out.update(longitudinal_sql.QUERIES)
+    out.update(laboratories_sql.QUERIES)
     return out
 
 

@@ -111,11 +111,11 @@ def patient_fact_profile(t: SourceTables) -> DataFrame:
         F.max(F.col("_t") == "patients").alias("has_demographics"))
 
 
-def patient_timeline(t: SourceTables) -> DataFrame:
+def patient_timeline(t: SourceTables, notes: DataFrame | None = None) -> DataFrame:
     """Dated events per patient across the fact tables, numbered from 1 by date,
-    then source, then record id (nulls last)."""
+    then source, then record id (nulls last).  `notes` may replace the cleaned notes."""
     events = reduce(DataFrame.unionByName, [
-        getattr(t, attr).select("patient_id", F.col(date).alias("event_date"),
+        (notes if attr == "notes" and notes is not None else getattr(t, attr)).select("patient_id", F.col(date).alias("event_date"),
                                 F.lit(source).alias("source"), F.col(key).alias("record_id"),
                                 F.col(code).alias("code"))
         for attr, source, key, date, code in _FACTS])

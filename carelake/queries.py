@@ -7,6 +7,8 @@ with the published columns.  Reference date: ``carelake.config.AS_OF``.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.plans import (
@@ -16,12 +18,14 @@ from carelake.plans import (
     cleaning,
     distributions,
     identity,
+    laboratories,
     lake,
     longitudinal,
     medications,
     notes_model,
     patients,
     quality,
+    release,
 )
 from carelake.plans.tables import SourceTables
 from carelake.session import new_work_path
@@ -325,6 +329,36 @@ def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.patient_timeline(_t(spark, source_dir))
 
 
+def _all_labs(t: SourceTables) -> DataFrame:
+    return laboratories.all_lab_results(t.labs, t.raw("referral_labs"))
+
+
+def harmonised_labs(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """All laboratories' results in reference units; converted and set aside results
+    are written as two tables."""
+    t = _t(spark, source_dir)
+    conversions = spark.read.parquet(table_path(source_dir, "unit_conversions"))
+    harmonised = laboratories.harmonised_labs(_all_labs(t), t.lab_ranges, conversions)
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    return laboratories.write_harmonised(harmonised, f"{lake_dir}/refined/harmonised_labs").select(*laboratories.HARMONISED_COLUMNS)
+
+
+def lab_critical_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return laboratories.lab_critical_rates(_all_labs(t), t.lab_ranges)
+
+
+def research_release(spark: SparkSession, source_dir: str, lake_dir: str | None = None, secret: bytes | None = None) -> DataFrame:
+    """Patients' histories without identifiers or dates, written as `release/events`; the
+    link to patient ids goes to `restricted/patient_tokens`.  Releases made with one
+    secret share their tokens; without one, a new secret is used and forgotten."""
+    lake_dir = lake_dir or new_work_path(spark, "lake")
+    events, links = release.research_release(_t(spark, source_dir), secret or secrets.token_bytes(32))
+    sinks.write_table(links, f"{lake_dir}/restricted/patient_tokens")
+    sinks.write_table(events, f"{lake_dir}/release/events")
+    return spark.read.parquet(f"{lake_dir}/release/events")
+
+
 def lab_change_after_drug_start(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return longitudinal.lab_change_after_drug_start(t.medications, t.labs)

@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ("alpha_patients", "beta_patients", "lab_results", "diagnoses", "medications",
-          "clinical_notes", "variants", "lab_ranges", "gene_reference", "icd10_chapters")
+          "clinical_notes", "variants", "lab_ranges", "gene_reference", "icd10_chapters",
+          "referral_labs", "unit_conversions")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
