@@ -1,6 +1,6 @@
 """Byte-level BPE: texts to token ids and back, from a public rank file.
 
-The distinct words of a batch are encoded together.  An index maps every
+The distinct words of a stretch of text are encoded together.  An index maps every
 mergeable pair, by the rank of the token it makes, to the places where it
 stands; merges are replayed in rank order, and each one touches only its two
 neighbours.  Words met before come from a bounded cache.
@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,9 @@ _BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u20
 _CHUNKS = re.compile(f"[{_BLANKS}]*[^{_BLANKS}]+|[{_BLANKS}]+")
 _BLANK_RUNS = [" " + c for c in _BLANKS]
 
-_CACHED_CHUNKS = 500_000
+# Bounds on what a task holds at once: text looked at, words merged, and known chunks
+# with their ids; an entry costs about _ENTRY_BYTES besides its content.
+_TEXT_BYTES, _WORD_BYTES, _KNOWN_BYTES, _ENTRY_BYTES = 2 << 20, 1 << 19, 64 << 20, 240
 _NO_PAIR = np.int64(1 << 40)
 
 
@@ -43,6 +45,18 @@ def _chunks(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")  # the same, much faster, where spaces stand alone
 
 
+def _stretches(texts: Sequence[str], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of up to `most` characters together; a longer text stands alone."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield start, i
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield start, len(texts)
+
+
 class Vocabulary(NamedTuple):
     """Token bytes to id, and the pairs of ids that merge, sorted, with what they make."""
 
@@ -143,19 +157,25 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cut, known = regex.compile(SPLIT_PATTERN), {}
+        cut, known, held = regex.compile(SPLIT_PATTERN), {}, 0
+        words_of = Vocabulary(*shared.value)
         for texts in batches:
-            new: set[str] = set()
-            for text in texts:
-                new.update(_chunks(text))
-            if len(known) + len(new) > _CACHED_CHUNKS:
-                known.clear()
-            chunks = {chunk: cut.findall(chunk) for chunk in new.difference(known)}
-            words = list(set().union(*chunks.values()))
-            ids = dict(zip(words, replay_merges([w.encode() for w in words], Vocabulary(*shared.value)), strict=True))
-            known.update((chunk, b"".join(map(ids.__getitem__, ws))) for chunk, ws in chunks.items())
-            del chunks, words, ids
-            yield pd.Series([b"".join(map(known.__getitem__, _chunks(text))) for text in texts], dtype=object)
+            out: list[bytes] = []
+            for start, stop in _stretches(texts, _TEXT_BYTES):
+                some = [_chunks(text) for text in texts.iloc[start:stop]]
+                if held > _KNOWN_BYTES:
+                    known, held = {}, 0
+                chunks = {chunk: cut.findall(chunk) for chunk in set().union(*some).difference(known)}
+                words = list(set().union(*chunks.values()))
+                ids: dict[str, bytes] = {}
+                for first, last in _stretches(words, _WORD_BYTES):
+                    part = words[first:last]
+                    ids.update(zip(part, replay_merges([w.encode() for w in part], words_of), strict=True))
+                for chunk, own in chunks.items():
+                    known[chunk] = b"".join(map(ids.__getitem__, own))
+                    held += len(chunk) + len(known[chunk]) + _ENTRY_BYTES
+                out.extend(b"".join(map(known.__getitem__, own)) for own in some)
+            yield pd.Series(out, dtype=object)
 
     return docs.withColumn(ids_col, encode(text_or_empty(text_col)))
 
