@@ -1,15 +1,17 @@
 """Mixing sources to target token weights by entropy balancing.
 
 Each document gets a rate: how often the mix repeats it, 0 to a cap.  Among all
-rates whose tokens and documents add up to each source's targets, the chosen
-ones stay closest, in relative entropy, to one copy of everything.  Newton
-iterations find them through the convex dual, whose two unknowns per source tilt
-the rates exponentially.  Rates are then rounded to whole copies.
+rates whose tokens add up to each source's target, the chosen ones stay closest, in
+relative entropy, to one copy of everything, while short and long documents keep
+about the share of all tokens that they have in the corpus.  Newton iterations find
+them through the convex dual: one unknown per source and one per length band tilt the
+rates exponentially.  Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +22,8 @@ from carelake.session import shared_dir
 
 CAP = 3
 _ITERATIONS = 60
+_LENGTH_BANDS = 24  # band k has the documents of 2^k - 1 to 2^(k+1) - 2 tokens
+_LENGTH_SLACK = 0.05  # how far a band may leave its share, per unit of its tilt
 _PASSES = 8
 _BINS = 512
 _SENT_SOURCES = 20_000
@@ -56,55 +60,62 @@ def _per_source(rows: list[tuple], schema: str, spark: SparkSession) -> DataFram
     return F.broadcast(df) if len(rows) <= _SENT_SOURCES else df
 
 
-def balance(sizes: DataFrame, targets: dict[str | None, float], cap: float = CAP) -> dict[str | None, tuple]:
-    """Solves the dual over rows (source, size, n): (tilt, level, mean size) per source.
+def length_band(size: Column) -> Column:
+    return F.least(F.floor(F.log2(size + 1)), F.lit(_LENGTH_BANDS - 1)).cast("int")
 
-    A document's rate is cap / (1 + (cap - 1) exp(-level - tilt * size / mean)).
-    Both a source's tokens and its documents are to change by the same factor,
-    which keeps its mean document length.  Each iteration is one aggregate over
-    the rows; only per-source sums reach the driver.
+
+def balance(sizes: DataFrame, targets: dict[str | None, float], cap: float = CAP) -> tuple[dict[str | None, float], list[float]]:
+    """Solves the dual over rows (source, size): a level per source and a tilt per length band.
+
+    Every source's tokens meet its target.  The bands give way where they cannot all
+    keep their share, so there is always a solution.  Each iteration is one aggregate
+    over (source, band) sums; a row per source reaches the driver.
     """
     spark = sizes.sparkSession
-    base = {r["source"]: r for r in sizes.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("tokens"), F.sum("n").alias("docs")).collect()}
-    schema = f"source {sizes.schema['source'].dataType.simpleString()}, tilt double, level double, mean double"
-    # Sources without words or with a target at an end of the range need no tilt.
-    state, open_sources = {}, set()
-    for s, r in base.items():
-        factor = targets[s] / r["tokens"] if r["tokens"] else 1.0
-        level = 40.0 if factor >= cap * (1 - 1e-9) else -40.0 if factor <= 0 else 0.0
-        state[s] = (0.0, level, max(r["tokens"] / r["docs"], 1e-9))
-        if level == 0:
-            open_sources.add(s)
+    cells = stored(sizes.groupBy("source", length_band(F.col("size")).alias("band")).agg(F.sum("size").alias("tokens")), "mixing-cells")
+    levels = {s: 0.0 for s in targets}
+    tilts = np.zeros(_LENGTH_BANDS)
+    shares = None
     for _ in range(_ITERATIONS):
-        if not open_sources:
-            break
-        duals = _per_source([(s, *state[s]) for s in open_sources], schema, spark)
-        x = F.col("size") / F.col("mean")
-        rate = document_rate(F.col("size"), F.col("tilt"), F.col("level"), F.col("mean"), cap)
-        slope = F.col("n") * F.col("rate") * (1 - F.col("rate") / cap)
-        sums = (sizes.withColumnRenamed("source", "s").join(duals, F.col("s").eqNullSafe(F.col("source")))
-                .withColumn("rate", rate).withColumn("x", x).groupBy("source")
-                .agg(F.sum(F.col("n") * F.col("rate")).alias("docs"), F.sum(F.col("n") * F.col("rate") * F.col("x")).alias("tokens"),
-                     F.sum(slope).alias("h0"), F.sum(slope * F.col("x")).alias("h1"),
-                     F.sum(slope * F.col("x") * F.col("x")).alias("h2")).collect())
-        for r in sums:
-            s = r["source"]
-            tilt, level, mean = state[s]
-            wanted = targets[s] / mean  # documents and, in units of the mean size, tokens
-            gap = np.array([wanted - r["tokens"], wanted - r["docs"]])
-            if np.abs(gap).max() <= 1e-6 * wanted:
-                open_sources.discard(s)
+        duals = _per_source(list(levels.items()), "goal string, level double", spark)
+        rate = document_rate(F.col("band"), F.col("level"), tilts, cap)
+        own = F.struct("band", "tokens", (F.col("tokens") * rate).alias("taken"), (F.col("tokens") * rate * (1 - rate / cap)).alias("slope"))
+        found = (cells.join(duals, F.col("source").eqNullSafe(F.col("goal"))).groupBy("source")
+                 .agg(F.collect_list(own).alias("bands")).collect())
+        sources = [r["source"] for r in found]
+        tokens, taken, slope = np.zeros((3, len(found), _LENGTH_BANDS))
+        for i, r in enumerate(found):
+            for c in r["bands"]:
+                tokens[i, c["band"]], taken[i, c["band"]], slope[i, c["band"]] = c["tokens"], c["taken"], c["slope"]
+        wanted, total = np.array([targets[s] for s in sources]), tokens.sum()
+        if shares is None:
+            shares = tokens.sum(axis=0)
+            # Sources without words or with a target at the end of the range need no search.
+            full = wanted >= cap * tokens.sum(axis=1) * (1 - 1e-9)
+            for s in np.flatnonzero(full & (wanted > 0)):
+                levels[sources[s]] = 40.0
+            free = ~full
+            if full.any():
                 continue
-            ridge = 1e-9 * (r["h0"] + r["h2"])
-            step = np.linalg.solve([[r["h2"] + ridge, r["h1"]], [r["h1"], r["h0"] + ridge]], gap)
-            step *= min(1.0, 2.0 / max(np.abs(step).max(), 1e-300))  # damped far from the solution
-            state[s] = (tilt + float(step[0]), level + float(step[1]), mean)
-    return state
+        gap = np.where(free, taken.sum(axis=1) - wanted, 0)
+        band_gap = taken.sum(axis=0) - shares + _LENGTH_SLACK * shares * tilts
+        if np.all(np.abs(gap) <= 1e-6 * wanted) and np.all(np.abs(band_gap) <= 1e-6 * total):
+            break
+        # Each source's own unknown is eliminated, which leaves one equation per band.
+        slope_of = np.where(free, slope.sum(axis=1) + 1e-9 * tokens.sum(axis=1), 1)
+        shared = np.where(free[:, None], slope, 0)
+        matrix = np.diag(slope.sum(axis=0) + _LENGTH_SLACK * shares + 1e-9 * total) - (shared.T / slope_of) @ shared
+        tilt_step = np.linalg.solve(matrix, shared.T @ (gap / slope_of) - band_gap)
+        level_step = np.where(free, -(gap + shared @ tilt_step) / slope_of, 0)
+        damping = float(min(1.0, 2.0 / max(np.abs(tilt_step).max(), np.abs(level_step).max())))  # far from the solution
+        tilts = tilts + damping * tilt_step
+        levels |= {s: levels[s] + damping * float(d) for s, d in zip(sources, level_step)}
+    return levels, tilts.tolist()
 
 
-def document_rate(size: Column, tilt: Column, level: Column, mean: Column, cap: float = CAP) -> Column:
-    return cap / (1 + (cap - 1) * F.exp(-level - tilt * size / mean))
+def document_rate(band: Column, level: Column, tilts: Sequence[float], cap: float = CAP) -> Column:
+    """Copies of a document, from its length band and its source's level; 1 where both are 0."""
+    return cap / (1 + (cap - 1) * F.exp(-level - F.get(F.lit([float(t) for t in tilts]), band)))
 
 
 def _uniform(row: Column, i: Column | int) -> Column:
@@ -148,16 +159,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), size_col:
     totals = {r["source"]: r["size"] for r in compact.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     ranked = sorted(totals, key=lambda s: (s is None, s or ""))
     targets = share_targets(totals, {s: weights[i % len(weights)] for i, s in enumerate(ranked)}, cap)
-    duals = balance(compact.groupBy("source", "size").agg(F.count("*").alias("n")), targets, cap)
+    levels, tilts = balance(compact, targets, cap) if totals else ({}, [])
     passes: dict[str | None, list[tuple[float, float]]] = {s: [] for s in totals}
 
     def goals() -> DataFrame:
-        return _per_source([(s, totals[s], targets[s], *duals[s], passes[s]) for s in totals],
-                           "goal string, source_size long, target double, tilt double, level double, mean double, "
+        return _per_source([(s, totals[s], targets[s], levels[s], passes[s]) for s in totals],
+                           "goal string, source_size long, target double, level double, "
                            "passes array<struct<limit: double, until: double>>", spark)
 
     def with_goals(df: DataFrame, source: Column, size: Column) -> DataFrame:
-        rate = document_rate(size, F.col("tilt"), F.col("level"), F.col("mean"), cap)
+        rate = document_rate(length_band(size), F.col("level"), tilts or [0.0], cap)
         # Rates a hair below a whole number are that number.
         return df.join(goals(), source.eqNullSafe(F.col("goal")), "left").withColumn(
             "rate", F.when(F.abs(rate - F.round(rate)) < 1e-9, F.round(rate)).otherwise(rate))

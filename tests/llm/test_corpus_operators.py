@@ -265,3 +265,16 @@ def test_mixing_sources_with_whole_rates(spark, rows):
         taken = sum(r["size"] * r["mix"]["copies"] for r in mine)
         assert abs(taken - mine[0]["mix"]["target"]) <= max(r["size"] for r in mine)
         assert all(0 <= r["mix"]["copies"] <= 3 for r in mine)
+
+
+def test_rates_are_tilted_by_length(spark):
+    """Cutting a source of long texts would make the corpus shorter; other sources' long texts make up for it."""
+    rows = [("a", 1000)] * 300 + [("b", 1000)] * 60 + [("b", 10)] * 6000 + [("c", 30)] * 3000
+    got = mixing.mix_sources(spark.createDataFrame(rows, "source string, size long").withColumn("id", F.monotonically_increasing_id()))
+    rows = got.groupBy("source", "size").agg(F.avg("mix.copies").alias("rate"), F.sum(F.col("size") * F.col("mix.copies")).alias("taken"),
+                                             F.first("mix.target").alias("target")).collect()
+    rate = {(r["source"], r["size"]): r["rate"] for r in rows}
+    for source in "abc":
+        mine = [r for r in rows if r["source"] == source]
+        assert abs(sum(r["taken"] for r in mine) / mine[0]["target"] - 1) < 0.01
+    assert rate["b", 1000] > 1.2 * rate["b", 10]
