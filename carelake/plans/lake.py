@@ -24,11 +24,13 @@ import datetime
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.linking import flag_orphans
+from carelake.operators.membership import files_with, key_index
 from carelake.plans import analytics, anomalies, cleaning, quality
 from carelake.plans.tables import SourceTables
 from carelake.sources import sinks
@@ -226,36 +228,60 @@ def current_lake(spark: SparkSession, lake_dir: str) -> str:
     return f"{lake_dir.rstrip('/')}/runs/{run}"
 
 
+def _loads(spark: SparkSession, path: str) -> set[str]:
+    """Names of the loads that a table consists of; reads no data."""
+    try:
+        return {r["load"] for r in spark.read.parquet(path).select("load").distinct().collect()}
+    except Exception as e:  # nothing stored yet
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return set()
+        raise
+
+
+def _index_loads(spark: SparkSession, refined_path: str) -> None:
+    """Indexes the files of loads that are not in the index yet, such as one whose
+    merge was cut off after its rows were written."""
+    index = f"{refined_path}/_key_index"
+    for load in sorted(_loads(spark, refined_path) - _loads(spark, index)):
+        rows = spark.read.schema(LAB_SCHEMA).parquet(f"{refined_path}/load={load}").select(
+            "lab_result_id", F.lit(load).alias("load"), F.col("_metadata.file_path").alias("file"))
+        sinks.write_table(key_index(rows, "lab_result_id", ["load", "file"]), index, mode="append")
+
+
+def _add_load(rows: DataFrame, refined_path: str) -> int:
+    """Writes rows as a new load; returns their number."""
+    path = f"{refined_path}/load={_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    sinks.write_table(rows, path, partition_by="test_name")
+    return sinks.read_table(rows.sparkSession, path, LAB_SCHEMA).count()
+
+
 def merge_into_refined(spark: SparkSession, batch_raw: DataFrame, refined_path: str) -> int:
     """Merge a batch of raw lab results into a refined lab table.
 
     The batch is cleaned by the lab rules (keep-first within the batch);
     ids already stored (null counting as one id) keep their stored row, and
-    only new ids are appended, partitioned by test name.  Stored files are
-    never rewritten, and merging the same batch again appends nothing.
-    Returns the number of rows appended.
+    only new ids are added, as a load partitioned by test name.  Stored files are
+    never rewritten, and merging the same batch again adds nothing.  An index of
+    the ids in each file tells which files have to be read at all.
+    Returns the number of rows added.
     """
-    clean = cleaning.public(cleaning.clean_labs(batch_raw), cleaning.LAB_COLUMNS)
-    try:
-        stored = spark.read.parquet(refined_path).select("lab_result_id")
-        fresh = clean.join(stored, clean["lab_result_id"].eqNullSafe(stored["lab_result_id"]),
-                           "left_anti")
-    except Exception as e:  # no table stored yet
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
-        fresh = clean
-    before = _stored_count(spark, refined_path)
-    sinks.write_table(fresh, refined_path, partition_by="test_name", mode="append")
-    return _stored_count(spark, refined_path) - before
-
-
-def _stored_count(spark: SparkSession, path: str) -> int:
-    try:
-        return spark.read.parquet(path).count()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return 0
-        raise
+    clean = cleaning.public(cleaning.clean_labs(batch_raw), cleaning.LAB_COLUMNS).persist()
+    _index_loads(spark, refined_path)
+    fresh = clean
+    if _loads(spark, refined_path):
+        files = files_with(spark.read.parquet(f"{refined_path}/_key_index"), clean, "lab_result_id")
+        if files:
+            stored = stored_ids(spark, files)
+            fresh = clean.join(stored, clean["lab_result_id"].eqNullSafe(stored["lab_result_id"]), "left_anti")
+    added = _add_load(fresh, refined_path)
+    _index_loads(spark, refined_path)
+    clean.unpersist()
+    return added
+
+
+def stored_ids(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Lab result ids in some files of a refined table, named as `_metadata.file_path` does."""
+    return spark.read.schema("lab_result_id string").parquet(*map(unquote, files)).select("lab_result_id")
 
 
 def read_refined_labs(spark: SparkSession, refined_path: str) -> DataFrame:
@@ -266,5 +292,4 @@ def read_refined_labs(spark: SparkSession, refined_path: str) -> DataFrame:
 def initial_load(batch_raw: DataFrame, refined_path: str) -> None:
     """Create the refined lab table from a first raw batch."""
     clean = cleaning.public(cleaning.clean_labs(batch_raw), cleaning.LAB_COLUMNS)
-    sinks.write_table(clean, refined_path, partition_by="test_name")
-
+    _add_load(clean, refined_path)

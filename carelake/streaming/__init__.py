@@ -1,11 +1,10 @@
 """Structured Streaming jobs: continuous lab ingest with critical alerts and
 daily counts, and medication overlap alerts.
 
-Each job reads its table as a file stream (in file order), cleans every
-micro-batch with the batch rules, and merges it into stored tables inside
-``foreachBatch``.  Keep-first across batches is enforced against the stored
-refined table, and every write is idempotent for a replayed batch, so a
-restart from the checkpoint neither loses nor repeats rows.
+Each job reads its table as a file stream (in file order).  Spark's state store
+knows which record ids came before, so only first arrivals go on; they are cleaned
+with the batch rules and written to a folder of their batch.  A replayed batch
+replaces its folder, so a restart from the checkpoint neither loses nor repeats rows.
 """
 
 from carelake.streaming.jobs import (

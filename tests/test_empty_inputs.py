@@ -18,10 +18,10 @@ STREAMS = ["stream_refined_labs", "stream_critical_lab_alerts", "stream_lab_dail
 @pytest.fixture(scope="module")
 def empty_dir(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="empty-src-")
-    for name in RAW_TABLES:
+    for name in RAW_TABLES + ("referral_labs",):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0) \
             .write.parquet(f"{folder}/{name}.parquet")
-    for name in LOOKUP_TABLES:
+    for name in LOOKUP_TABLES + ("unit_conversions",):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") \
             .write.parquet(f"{folder}/{name}.parquet")
     return folder
@@ -35,7 +35,7 @@ def test_runs_on_empty_tables(spark, empty_dir, data_dir, name):
     if name in ("quality_report", "quality_overview", "build_lake", "orphan_rates",
                 "anomaly_counts", "length_of_stay_by_site", "date_parse_failures",
                 "raw_file_checksums", "zone_manifest", "refresh_consumption",
-                "patient_summary", "classifier_accuracy", "note_category_model_report"):
+                "patient_summary", "classifier_accuracy", "note_category_model_report", "lake_run_log"):
         return
     assert rows == [], name
     full = fn(spark, f"{data_dir}/sf0.001")

@@ -87,6 +87,29 @@ def test_merge_batches_equals_whole_clean(spark, data_dir):
     assert _rows(lake.read_refined_labs(spark, path)) == _rows(q.clean_labs(spark, src))
 
 
+def test_a_merge_opens_only_files_that_may_hold_an_id(spark, monkeypatch):
+    def batch(ids):
+        rows = [(i, "p", f"t{len(ids)}", "5", "mg", "2024-01-02", "dr", "alpha") for i in ids]
+        df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LAB_COLUMNS)).coalesce(1)
+        path = tempfile.mkdtemp(prefix="batch-") + "/labs"
+        df.withColumn("test_value", F.col("test_value").cast("double")).withColumnRenamed("patient_id", "patient_ref").write.parquet(path)
+        return scan_parquet(spark, path)
+    path = tempfile.mkdtemp(prefix="merge-") + "/labs"
+    opened = []
+    read = lake.stored_ids
+    monkeypatch.setattr(lake, "stored_ids", lambda spark, files: opened.append(len(files)) or read(spark, files))
+    lake.initial_load(batch(["a", "b", None]), path)
+    for n in range(1, 5):
+        assert lake.merge_into_refined(spark, batch([f"{n}-{i}" for i in range(10 * n)]), path) == 10 * n
+    assert opened == []
+    assert lake.merge_into_refined(spark, batch(["2-1", "new", None]), path) == 1
+    assert opened == [2]
+    # A load whose merge was cut off before it was indexed still counts.
+    lake._add_load(lake.cleaning.public(lake.cleaning.clean_labs(batch(["late"])), LAB_COLUMNS), path)
+    assert lake.merge_into_refined(spark, batch(["late"]), path) == 0
+    assert lake.read_refined_labs(spark, path).count() == 105
+
+
 NAMES = ["", " ", "~", "~~", None, "vitamin d", "a/b", "50%", "007", "x=1"]
 
 

@@ -1,6 +1,8 @@
 """Streaming jobs over a lab table split into several arriving files."""
 
+import glob
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -29,8 +31,6 @@ def _split(spark, src, name, parts):
         spark.createDataFrame(chunk, raw.schema).drop("_i").coalesce(1) \
             .write.parquet(f"{folder}/part{k}")
     # Move each single part file up, named in arrival order.
-    import glob
-    import shutil
     dest = tempfile.mkdtemp(prefix="stream-in-")
     for k in range(parts):
         f = glob.glob(f"{folder}/part{k}/*.parquet")[0]
@@ -49,34 +49,35 @@ def test_lab_stream_in_batches_equals_batch_cleaning(spark, data_dir):
     refined = spark.read.parquet(f"{out}/refined/lab_results").select(*LAB_COLUMNS)
     assert _rows(refined) == _rows(q.clean_labs(spark, src))
     alerts = spark.read.parquet(f"{out}/alerts/critical_labs")
-    assert _rows(alerts.select(*ANOMALY_COLUMNS)) == _rows(q.anomaly_critical_lab(spark, src))
-    daily = spark.read.parquet(f"{out}/daily/lab_counts").select(*jobs.DAILY_COLUMNS)
-    batch = jobs.daily_counts(
-        q.clean_labs(spark, src).where(F.col("test_name").isNotNull()
-                                       & F.col("collection_date").isNotNull())
-        .withColumn("day", F.col("collection_date")), ranges).select(*jobs.DAILY_COLUMNS)
+    flagged = _rows(alerts.select(*ANOMALY_COLUMNS))
+    assert flagged == _rows(q.anomaly_critical_lab(spark, src))
+    daily = jobs.daily_counts(spark.read.parquet(f"{out}/daily/lab_counts")).select(*jobs.DAILY_COLUMNS)
+    batch = jobs.daily_counts(jobs.partial_daily_counts(q.clean_labs(spark, src), ranges)).select(*jobs.DAILY_COLUMNS)
     assert _rows(daily) == _rows(batch)
+    stored = _rows(refined)
     # A restart from the same checkpoint adds nothing.
     jobs.run_lab_ingest(spark, incoming, ranges, out, f"{out}/_ck", files_per_batch=1)
-    assert spark.read.parquet(f"{out}/refined/lab_results").count() == refined.count()
-    assert spark.read.parquet(f"{out}/alerts/critical_labs").count() == alerts.count()
+    assert _rows(spark.read.parquet(f"{out}/refined/lab_results").select(*LAB_COLUMNS)) == stored
+    # Nor does a batch that was written but not marked as done.
+    last = max((f for f in os.listdir(f"{out}/_ck/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{out}/_ck/commits/{name}"):
+            os.remove(f"{out}/_ck/commits/{name}")
+    jobs.run_lab_ingest(spark, incoming, ranges, out, f"{out}/_ck", files_per_batch=1)
+    assert _rows(spark.read.parquet(f"{out}/refined/lab_results").select(*LAB_COLUMNS)) == stored
+    assert _rows(spark.read.parquet(f"{out}/alerts/critical_labs").select(*ANOMALY_COLUMNS)) == flagged
 
 
-def test_replayed_lab_batch_adds_nothing(spark, data_dir):
-    src = f"{data_dir}/sf0.001"
-    incoming = _split(spark, src, "lab_results", 2)
+def test_a_batch_reads_no_earlier_batch(spark, data_dir):
+    """Repeats of stored ids are told by the state, even when the stored table is gone."""
+    incoming = _split(spark, f"{data_dir}/sf0.001", "lab_results", 1)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    ranges = read_lab_ranges(spark, src)
-    ingest = jobs.LabIngest(spark, out, ranges)
-    stream_batch = spark.read.parquet(incoming).withColumns({
-        "_file": F.col("_metadata.file_path"), "_pos": F.col("_metadata.row_index"),
-        "_source_file": F.col("_metadata.file_name")})
-    ingest(stream_batch, 0)
-    n = spark.read.parquet(ingest.refined).count()
-    a = spark.read.parquet(ingest.alerts).count()
-    ingest(stream_batch, 0)
-    assert spark.read.parquet(ingest.refined).count() == n
-    assert spark.read.parquet(ingest.alerts).count() == a
+    ranges = read_lab_ranges(spark, f"{data_dir}/sf0.001")
+    jobs.run_lab_ingest(spark, incoming, ranges, out, f"{out}/_ck")
+    shutil.copy(f"{incoming}/batch000.parquet", f"{incoming}/batch001.parquet")
+    elsewhere = tempfile.mkdtemp(prefix="stream-out-")
+    jobs.run_lab_ingest(spark, incoming, ranges, elsewhere, f"{out}/_ck")
+    assert not os.path.exists(f"{elsewhere}/refined")
 
 
 def test_medication_stream_alerts_equal_batch_rule(spark, data_dir):
