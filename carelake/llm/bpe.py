@@ -34,7 +34,8 @@ _BLANK_RUNS = [" " + c for c in _BLANKS]
 
 # Bounds on what a task holds at once: text looked at, words merged, and known chunks
 # with their ids; an entry costs about _ENTRY_BYTES besides its content.
-_TEXT_BYTES, _WORD_BYTES, _KNOWN_BYTES, _ENTRY_BYTES = 2 << 20, 1 << 19, 64 << 20, 240
+_TEXT_BYTES, _WORD_BYTES, _KNOWN_BYTES, _ENTRY_BYTES = 2 << 20, 1 << 19, 32 << 20, 240
+_ROWS_AT_ONCE = 1_000
 _NO_PAIR = np.int64(1 << 40)
 
 
@@ -146,13 +147,22 @@ def _apart(hit: np.ndarray, token: np.ndarray, word: np.ndarray, rank: np.ndarra
     return hit[first | ~np.isin(word[hit], word[hit[lower]])]
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Sends texts to Python in small batches, which Spark sets per session only."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= _ROWS_AT_ONCE:
+        spark.conf.set(name, _ROWS_AT_ONCE)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
                  ids_col: str = "token_ids") -> DataFrame:
     """Adds the ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
     Null and empty texts give no ids.  Special tokens in a text are ordinary text.
-    An existing column of that name is replaced.
+    An existing column of that name is replaced.  Lowers the session's number of rows
+    per Arrow batch, as texts can be long.
     """
+    _small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.pandas_udf("binary")
@@ -182,7 +192,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
                bytes_col: str = "decoded") -> DataFrame:
-    """Adds the bytes that packed ids stand for; null stays null."""
+    """Adds the bytes that packed ids stand for; null stays null.  Batches are small, as in `encode_texts`."""
+    _small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.pandas_udf("binary")
