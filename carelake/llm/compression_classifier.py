@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.columns import col, text_or_empty
+from carelake.llm.mixing import stored
+from carelake.operators.lookup import bounded_broadcast
 
 # Texts are compressed in pieces of this many bytes, so that the dictionaries
 # matter all the way through a long text.
 PIECE = 1024
 DICTIONARY_BYTES = 1 << 17
 _LEVEL = 3
+_BUCKETS = 1 << 30
 
 
 class CompressionClassifier(NamedTuple):
@@ -80,10 +83,30 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn_classifier(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
-                     max_docs: int = 20_000) -> CompressionClassifier:
+def _sample(docs: DataFrame, labels: DataFrame | None, id_col: str, text_col: str, label_col: str, max_docs: int) -> DataFrame:
+    """About `max_docs` different labelled texts: text, label and bucket, a number from the text's hash.
+
+    Labels meet hashes of texts only; whole texts are read once the sample is known.
+    """
+    texts = docs.select(text_or_empty(text_col).alias("text")).withColumn("hash", F.xxhash64("text"))
+    label = col(label_col).cast("int").alias("label")
+    if labels is None:
+        marks = docs.select(F.xxhash64(text_or_empty(text_col)).alias("hash"), label)
+    else:
+        marks = docs.select(col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("hash")).join(
+            labels.select(col(id_col).alias("id"), label), "id").select("hash", "label")
+    marks = stored(marks.where("label in (0, 1)").distinct(), "labels")
+    bucket = F.pmod("hash", F.lit(_BUCKETS))
+    below = int(min(1.0, max_docs / max(1, marks.count())) * _BUCKETS)
+    picked = bounded_broadcast(marks.where(bucket < below), 2 * max_docs)
+    return stored(texts.where(bucket < below).join(picked, "hash").select("text", "label", bucket.alias("bucket")).distinct(), "sample")
+
+
+def learn_classifier(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
+                     label_col: str = "label", max_docs: int = 20_000) -> CompressionClassifier:
     """Learns from about `max_docs` different texts whose label is 1 (good) or 0 (bad).
 
+    Labels are a column of `docs`, or of `labels`, a table with the documents' ids.
     A hash of the text picks the sample and splits it: one half fills the
     dictionaries with pieces of its texts, the other calibrates the score.  Only
     dictionary pieces of bounded size and two numbers per document reach the
@@ -91,13 +114,8 @@ def learn_classifier(labelled: DataFrame, text_col: str = "text", label_col: str
     would crowd others out of the dictionaries.  Rows without a label are left out;
     without any, every score is 0.5.
     """
-    rows = labelled.where(col(label_col).isin(0, 1)).select(
-        text_or_empty(text_col).alias("text"), col(label_col).cast("int").alias("label"))
-    n_texts = rows.select(F.xxhash64("text"), "label").distinct().count()
-    share = min(1.0, max_docs / max(1, n_texts))
-    rows = (rows.withColumn("hash", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
-            .where(F.col("hash") < int(share * (1 << 30))).distinct())
-    pieces = (rows.where("hash % 2 = 0").select("label", F.explode(F.regexp_extract_all(
+    rows = _sample(docs, labels, id_col, text_col, label_col, max_docs)
+    pieces = (rows.where("bucket % 2 = 0").select("label", F.explode(F.regexp_extract_all(
         "text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece")))
     n_pieces = 2 * DICTIONARY_BYTES // PIECE
     content = {}
@@ -110,7 +128,7 @@ def learn_classifier(labelled: DataFrame, text_col: str = "text", label_col: str
         for batch in batches:
             yield pd.DataFrame(_measures(list(batch["text"]), good, bad), columns=["gap", "share"]).assign(label=list(batch["label"]))
 
-    measured = rows.where("hash % 2 = 1").select("text", "label").mapInPandas(
+    measured = rows.where("bucket % 2 = 1").select("text", "label").mapInPandas(
         measure, "gap double, share double, label int").toPandas()
     weights = _calibrate(_features(measured[["gap", "share"]].to_numpy(float)), measured["label"].to_numpy(float))
     return CompressionClassifier(good, bad, tuple(map(float, weights)))

@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, learnt from labels that are not held out."""
     docs = _documents(spark, source_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~_held_out()).select("doc_id", "quality")
-    classifier = compression_classifier.learn_classifier(docs.join(labels, "doc_id"), label_col="quality")
+    classifier = compression_classifier.learn_classifier(docs, labels, label_col="quality")
     return compression_classifier.score_quality(docs, classifier).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

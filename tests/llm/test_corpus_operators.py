@@ -201,6 +201,9 @@ def test_quality_score(spark, none):
     df = spark.createDataFrame(rows, "text string, label int")
     scored = compression_classifier.score_quality(df, compression_classifier.learn_classifier(df)).collect()
     assert sum((r["score"] > 0.5) == (r["label"] == 1) for r in scored) > 110
+    apart = df.withColumn("doc_id", F.expr("hash(text)"))
+    joined = compression_classifier.learn_classifier(apart.select("doc_id", "text"), apart.select("doc_id", "label"))
+    assert joined == compression_classifier.learn_classifier(df)
     untaught = compression_classifier.learn_classifier(none.withColumn("label", F.lit(1)))
     assert compression_classifier.score_quality(df, untaught).first()["score"] == 0.5
 
