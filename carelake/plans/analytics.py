@@ -187,18 +187,27 @@ def lab_statistics(labs: DataFrame, lab_ranges: DataFrame, trends: DataFrame,
     vals = labs.where(F.col("test_name").isNotNull() & v.isNotNull()) \
         .select("test_name", "test_value")
     if exact:
-        stats = _weighted_statistics(value_counts(vals, ["test_name"], "test_value"), lab_ranges)
-    else:
-        stats = vals.join(_range_bounds(lab_ranges), "test_name", "left").groupBy("test_name").agg(
-            F.count(v).alias("n_results"),
-            F.avg(v).alias("_mean"),
-            F.percentile_approx(v, _quartiles(), 10000).alias("_q"),
-            F.stddev_samp(v).alias("_std"),
-            F.max("normal_low").alias("normal_low"),
-            F.max("normal_high").alias("normal_high"),
-            F.count_if(_outside(v, "normal_low", "normal_high")).alias("out_of_range_count"),
-            F.count_if(_outside(v, "critical_low", "critical_high")).alias("critical_flag_count"),
-        )
+        return lab_statistics_from_counts(value_counts(vals, ["test_name"], "test_value"), lab_ranges, trends, trend_tests)
+    stats = vals.join(_range_bounds(lab_ranges), "test_name", "left").groupBy("test_name").agg(
+        F.count(v).alias("n_results"),
+        F.avg(v).alias("_mean"),
+        F.percentile_approx(v, _quartiles(), 10000).alias("_q"),
+        F.stddev_samp(v).alias("_std"),
+        F.max("normal_low").alias("normal_low"),
+        F.max("normal_high").alias("normal_high"),
+        F.count_if(_outside(v, "normal_low", "normal_high")).alias("out_of_range_count"),
+        F.count_if(_outside(v, "critical_low", "critical_high")).alias("critical_flag_count"),
+    )
+    return _with_trend_counts(stats, trends, False, trend_tests)
+
+
+def lab_statistics_from_counts(counts: DataFrame, lab_ranges: DataFrame, trends: DataFrame,
+                               trend_tests=TREND_TESTS) -> DataFrame:
+    """`lab_statistics` from how often each value occurs: test_name, value, n."""
+    return _with_trend_counts(_weighted_statistics(counts, lab_ranges), trends, True, trend_tests)
+
+
+def _with_trend_counts(stats: DataFrame, trends: DataFrame, exact: bool, trend_tests) -> DataFrame:
     counts = trends.groupBy("test_name").agg(
         F.count_if(F.col("trend") == "worsening").alias("_w"),
         F.count_if(F.col("trend") == "improving").alias("_i"))

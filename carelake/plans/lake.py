@@ -228,7 +228,7 @@ def current_lake(spark: SparkSession, lake_dir: str) -> str:
     return f"{lake_dir.rstrip('/')}/runs/{run}"
 
 
-def _loads(spark: SparkSession, path: str) -> set[str]:
+def stored_loads(spark: SparkSession, path: str) -> set[str]:
     """Names of the loads that a table consists of; reads no data."""
     try:
         return {r["load"] for r in spark.read.parquet(path).select("load").distinct().collect()}
@@ -242,7 +242,7 @@ def _index_loads(spark: SparkSession, refined_path: str) -> None:
     """Indexes the files of loads that are not in the index yet, such as one whose
     merge was cut off after its rows were written."""
     index = f"{refined_path}/_key_index"
-    for load in sorted(_loads(spark, refined_path) - _loads(spark, index)):
+    for load in sorted(stored_loads(spark, refined_path) - stored_loads(spark, index)):
         rows = spark.read.schema(LAB_SCHEMA).parquet(f"{refined_path}/load={load}").select(
             "lab_result_id", F.lit(load).alias("load"), F.col("_metadata.file_path").alias("file"))
         sinks.write_table(key_index(rows, "lab_result_id", ["load", "file"]), index, mode="append")
@@ -268,7 +268,7 @@ def merge_into_refined(spark: SparkSession, batch_raw: DataFrame, refined_path:
     clean = cleaning.public(cleaning.clean_labs(batch_raw), cleaning.LAB_COLUMNS).persist()
     _index_loads(spark, refined_path)
     fresh = clean
-    if _loads(spark, refined_path):
+    if stored_loads(spark, refined_path):
         files = files_with(spark.read.parquet(f"{refined_path}/_key_index"), clean, "lab_result_id")
         if files:
             stored = stored_ids(spark, files)
