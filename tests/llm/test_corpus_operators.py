@@ -116,6 +116,19 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_sketches_find_every_similar_pair():
+    rng, by_sketch, by_set, passed = np.random.default_rng(1), near_duplicates.BySketch(80), near_duplicates.ByShingles(5, 80), 0
+    base = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[:n - n // k], rng.integers(0, 1 << 63, n // k, dtype=np.uint64)]))
+            for n in (1, 9, 480, 515, 530, 1000, 1100, 3000) for k in (2, 5, 9, 12, 40)]
+    sketches = by_sketch.read([near_duplicates.sketch(s) for s in sets])
+    for one, own in zip(sketches, sets):
+        similar, maybe = by_set.similar(own, by_set.together(sets)), by_sketch.similar(one, by_sketch.together(sketches))
+        assert not (similar & ~maybe).any()
+        passed += maybe.sum() - similar.sum()
+    assert passed < len(sets) ** 2 / 10
+
+
 def test_near_duplicate_members_that_miss_their_centre(spark):
     """A row of texts, each linked to its neighbours only, still makes one group."""
     rows = [(i, words(4 * i, 60)) for i in range(12)]
