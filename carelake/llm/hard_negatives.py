@@ -75,8 +75,9 @@ class MultiIndex:
         """Rows and their scores, cell by cell, and a bound on the scores of all rows left."""
         halves = []
         for part, centres, radii in zip(np.array_split(anchor.astype(float), 2), self.books, self.radii):
-            bound = centres @ part + radii * np.linalg.norm(part)
-            bound += 1e-9 * (np.abs(bound) + 1)  # rounding must not cut a row off
+            length = np.linalg.norm(part)
+            bound = centres @ part + radii * length
+            bound += 1e-9 * ((np.linalg.norm(centres, axis=1) + radii) * length + 1)  # rounding must not cut a row off
             order = np.argsort(-bound)
             halves.append((order, bound[order]))
         (first, high), (second, low) = halves
@@ -114,15 +115,16 @@ def best_positives(index: MultiIndex, anchor_id: int, label: int, anchor: np.nda
 def best_negatives(index: MultiIndex, label: int, anchor: np.ndarray, tops: list[int], percent: int, count: int) -> list[list[tuple[int, int]]]:
     """For each top score, the `count` highest rows of other labels from `percent` of it up to it."""
     best: list[list[tuple[int, int]]] = [[] for _ in tops]
+    least = [-(-percent * top // 100) for top in tops]  # rounded up; a hundred times a score may not fit 64 bits
     open_windows = {k for k, top in enumerate(tops) if top >= 0}
     for rows, scores, bound in index.visit(anchor):
         other = index.labels[rows] != label
         ids, found = index.ids[rows][other], scores[other]
         for k in list(open_windows):
-            fits = (found <= tops[k]) & (100 * found >= percent * tops[k])
+            fits = (found <= tops[k]) & (found >= least[k])
             best[k] = sorted(best[k] + list(zip((-found[fits]).tolist(), ids[fits].tolist())))[:count]
             # Certified: rows left are below the window or below all that were found.
-            if 100 * bound < percent * tops[k] or (len(best[k]) == count and bound < -best[k][-1][0]):
+            if bound < least[k] or (len(best[k]) == count and bound < -best[k][-1][0]):
                 open_windows.discard(k)
         if not open_windows:
             break
@@ -182,7 +184,9 @@ def mine_hard_negatives(embeddings: DataFrame, anchors: DataFrame, positives: in
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         """Each row in one part of its own table, for every part of the other one."""
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn(other, F.explode(F.lit(list(range(copies)))))
+        # Both tables need keys of one type: an int and an equal long go to different partitions, so their groups would not meet.
+        part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+        return df.withColumn(own, part).withColumn(other, F.explode(F.lit(list(range(copies))).cast("array<int>")))
 
     def search(queries: DataFrame, answer: Callable, schema: str) -> DataFrame:
         a = dealt(queries, "batch", batches, "block", blocks).groupBy("batch", "block")

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -11,7 +12,7 @@ SCHEMA = "vec_id long, embedding array<double>, label int, rank string"
 
 def plain(rows, anchors, count=5):
     """All scores of all rows, sorted."""
-    sound = {i: (np.floor(np.array(v) * 256).astype(object), y) for i, v, y, _ in rows
+    sound = {i: (np.array([math.floor(x * 256) for x in v], dtype=object), y) for i, v, y, _ in rows
              if v is not None and y is not None and all(x is not None and np.isfinite(x) for x in v)}
     out = set()
     for a in anchors:
@@ -45,6 +46,28 @@ def test_equals_scoring_all_rows(spark, rows, monkeypatch):
     assert set(map(tuple, got.collect())) == plain(rows, anchors)
 
 
+def test_every_block_is_searched_when_groups_lie_in_many_partitions(spark, rows, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(hard_negatives, "BATCH_ANCHORS", 20)
+    df = spark.createDataFrame(rows, SCHEMA)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = set(map(tuple, mine_hard_negatives(df, df.where("vec_id % 20 = 0")).collect()))
+    finally:
+        spark.conf.set(setting, before)
+    assert got == plain(rows, [r[0] for r in rows if r[0] % 20 == 0])
+
+
+def test_scores_near_the_limit_of_64_bits(spark):
+    rng = random.Random(5)
+    rows = [(i, [3e6 + rng.gauss(0, 3e5) for _ in range(8)], i % 3, "") for i in range(60)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = set(map(tuple, mine_hard_negatives(df, df.where("vec_id % 20 = 0")).collect()))
+    assert got and got == plain(rows, [0, 20, 40])
+
+
 def test_stops_before_all_cells_are_seen():
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 100, (8, 8))
